@@ -66,3 +66,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
+
+
+def ship_by_value(module) -> None:
+    """Serialise a module's functions by value, so Python workers running them
+    need not have this package installed (only NumPy, pandas and PyArrow)."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
