@@ -59,10 +59,15 @@ def percent_text(part: Column | str, whole: Column | str) -> Column:
     return F.when(hundredths.isNotNull(), F.concat(sign, whole_part, F.lit("."), frac_txt, F.lit("%")))
 
 
+# Characters that count as white space at the ends of an id: ASCII white space,
+# Unicode space, line and paragraph separators, the C0 separators 1C-1F and NEL.
+UNICODE_SPACE = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+
 def unicode_strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space (tabs, newlines,
     no-break and ideographic spaces included); inner characters are kept."""
-    return F.regexp_replace(F.regexp_replace(_col(c), r"^[\s\p{Z}\x{FEFF}]+", ""), r"[\s\p{Z}\x{FEFF}]+$", "")
+    return F.regexp_replace(F.regexp_replace(_col(c), "^" + UNICODE_SPACE + "+", ""), UNICODE_SPACE + "+$", "")
 
 
 def risk_level(score: Column | str, t: Thresholds = DEFAULT) -> Column:
