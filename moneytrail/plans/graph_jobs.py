@@ -168,3 +168,14 @@ def analyze_flow_graph_run(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "metric_snapshot"),
         scratch_path(spark, "graph-analysis"),
     ).orderBy(F.desc_nulls_last("pagerank"), F.asc("account"))
+
+
+def community_parallel_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Community count and modularity when every mutually-best pair merges each round.
+
+    Set beside community_modularity, it shows how far the faster parallel merge
+    drifts from the one-at-a-time partition on the same graph.
+    """
+    graph = _graph(spark, data_dir)
+    result, _ = cm.greedy_modularity(graph, mode="parallel")
+    return cm.modularity(graph, result)
