@@ -8,7 +8,9 @@ the Parquet scan; each alert is one partially-aggregated shuffle on its key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moneytrail.config import DEFAULT, Thresholds
@@ -163,3 +165,37 @@ FROM ({HIGH_RISK_COUNTRY_ALERTS_SQL})
 UNION ALL
 SELECT 'velocity', account_from, NULL, NULL, txn_count, total_amount FROM ({VELOCITY_ALERTS_SQL})
 """
+
+
+def rolling_velocity(txns: DataFrame, hours: int = 24, t: Thresholds = DEFAULT) -> DataFrame:
+    """Most transfers each sender made within any rolling ``hours`` window.
+
+    The calendar-day rule splits a burst that crosses midnight; this counts, for
+    every transfer, the sender's transfers in the ``hours`` up to and including
+    it.  Rows are grouped by (sender, day) with the previous day's rows copied
+    in, so a window never needs more than two days of one sender in one task,
+    however many transfers the sender has in total.  Returns senders whose best
+    window holds more than ``velocity_max_per_day`` transfers, with the window's
+    end (the earliest such end on ties).
+    """
+    if not 0 < hours <= 24:
+        raise ValueError("hours must be in (0, 24]: longer windows need more than the previous day's rows")
+    epoch = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+    base = txns.where(F.col("account_from").isNotNull() & F.col("timestamp").isNotNull()).select(
+        "account_from",
+        F.to_date("timestamp").alias("day"),
+        F.timestamp_diff("MICROSECOND", epoch, F.col("timestamp")).alias("_us"),
+    )
+    # Each row counts in its own day's slice and is history in the next day's slice.
+    own = base.withColumn("slice", F.col("day")).withColumn("is_own", F.lit(True))
+    carried = base.withColumn("slice", F.date_add("day", 1)).withColumn("is_own", F.lit(False))
+    span = Window.partitionBy("account_from", "slice").orderBy("_us").rangeBetween(-(hours * 3_600_000_000 - 1), 0)
+    counted = own.unionByName(carried).withColumn("in_window", F.count(F.lit(1)).over(span))
+    best = counted.where("is_own").groupBy("account_from").agg(
+        F.max(F.struct("in_window", (-F.col("_us")).alias("neg_us"))).alias("b")
+    )
+    return best.select(
+        "account_from",
+        F.col("b.in_window").alias("max_window_txn"),
+        F.timestamp_add("MICROSECOND", -F.col("b.neg_us"), epoch).alias("window_end"),
+    ).where(F.col("max_window_txn") > t.velocity_max_per_day)

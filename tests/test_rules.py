@@ -131,3 +131,38 @@ def test_top_flows_ties(spark):
     df = ledger(spark, rows)
     assert reports.top_flows(df).count() == 11
     assert reports.top_flows_limit(df).count() == 10
+
+
+def test_rolling_velocity_matches_brute_force(spark):
+    from conftest import sf_dir
+    from moneytrail.operators import alerts
+    from moneytrail.sources.tables import read_table
+
+    txns = read_table(spark, sf_dir("odd"), "transfers")
+    got = {r["account_from"]: (r["max_window_txn"], r["window_end"]) for r in alerts.rolling_velocity(txns).collect()}
+    by_sender = {}
+    for r in txns.where("account_from IS NOT NULL AND timestamp IS NOT NULL").select("account_from", "timestamp").collect():
+        by_sender.setdefault(r[0], []).append(r[1])
+    want = {}
+    for acc, times in by_sender.items():
+        times.sort()
+        best, end, lo = 0, None, 0
+        for hi, ts in enumerate(times):
+            while ts - times[lo] >= dt.timedelta(hours=24):
+                lo += 1
+            if hi - lo + 1 > best:
+                best, end = hi - lo + 1, ts
+        if best > 4:
+            want[acc] = (best, end)
+    assert got == want
+
+
+def test_rolling_velocity_sees_bursts_across_midnight(spark):
+    rows = [(f"m{i}", dt.datetime(2026, 3, 2, 23, 50 + i), "MID", "X", Decimal("100"), "PLN", "PL", "ATM", False)
+            for i in range(3)]
+    rows += [(f"n{i}", dt.datetime(2026, 3, 3, 0, 5 + i), "MID", "X", Decimal("100"), "PLN", "PL", "ATM", False)
+             for i in range(3)]
+    from moneytrail.operators import alerts
+
+    got = alerts.rolling_velocity(spark.createDataFrame(rows, LEDGER)).collect()
+    assert [(r["account_from"], r["max_window_txn"]) for r in got] == [("MID", 6)]
