@@ -152,14 +152,57 @@ def start_monitor(updates: DataFrame, out_dir: str, checkpoint_dir: str, availab
     return writer.start()
 
 
+def _snapshots_dir(out_dir: str) -> str:
+    return out_dir.rstrip("/") + "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame | None]:
+    from moneytrail.sources.tables import _fs_and_path
+
+    fs, path = _fs_and_path(spark, _snapshots_dir(out_dir))
+    if not fs.exists(path):
+        return -1, None
+    done = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    if not done:
+        return -1, None
+    upto = max(done)
+    return upto, spark.read.parquet(f"{_snapshots_dir(out_dir)}/upto={upto}")
+
+
 def current(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Newest row of every key across the epochs written so far."""
+    """Newest row of every key: the latest compacted snapshot plus the epochs written after it."""
+    upto, snapshot = _latest_snapshot(spark, out_dir)
     try:
-        df = spark.read.parquet(out_dir)
+        epochs = spark.read.parquet(out_dir).where(F.col("epoch") > upto)
     except Exception:
+        epochs = None
+    parts = [p for p in (snapshot, epochs) if p is not None]
+    if not parts:
         return spark.createDataFrame([], schema)
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     w = Window.partitionBy(*keys).orderBy(F.desc("epoch"))
-    return df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
+    return rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "epoch")
+
+
+def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int:
+    """Write the current table as a snapshot up to the newest epoch, so later reads skip
+    the epochs before it.  Returns that epoch (-1 when nothing was written yet).
+    Epoch folders are left in place; removing them is up to the operator."""
+    try:
+        newest = spark.read.parquet(out_dir).agg(F.max("epoch")).first()[0]
+    except Exception:
+        return -1
+    if newest is None:
+        return -1
+    state = current(spark, out_dir, keys, "k string")
+    state.withColumn("epoch", F.lit(int(newest))).write.mode("overwrite").parquet(
+        f"{_snapshots_dir(out_dir)}/upto={int(newest)}"
+    )
+    return int(newest)
 
 
 # Final shapes of the monitored tables.

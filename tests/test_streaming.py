@@ -48,3 +48,24 @@ def test_feed_ingest_matches_batch_load(spark):
         q.awaitTermination()
     got = ingest.appended_transfers(spark, f"{base}/out")
     assert _rows(got) == _rows(load_jobs.load_transfer_feed(spark, d))
+
+
+def test_compaction_keeps_the_current_table(spark):
+    d = sf_dir("sf0.001")
+    txns = read_table(spark, d, "transfers")
+    base = scratch_path(spark, "compact-test")
+    landing, out = f"{base}/landing", f"{base}/daily"
+    halves = txns.randomSplit([0.5, 0.5], seed=3)
+    keys = ["txn_date"]
+    halves[0].write.parquet(f"{landing}/wave=0")
+    monitors.start_monitor(monitors.daily_volume_updates(monitors.transfer_stream(spark, landing)), out,
+                           f"{out}-ckpt").awaitTermination()
+    before = _rows(monitors.current(spark, out, keys, "txn_date date"))
+    upto = monitors.compact(spark, out, keys)
+    assert upto >= 0 and _rows(monitors.current(spark, out, keys, "txn_date date")) == before
+    halves[1].write.parquet(f"{landing}/wave=1")
+    monitors.start_monitor(monitors.daily_volume_updates(monitors.transfer_stream(spark, landing)), out,
+                           f"{out}-ckpt").awaitTermination()
+    from moneytrail.operators import reports
+
+    assert _rows(monitors.current(spark, out, keys, "txn_date date")) == _rows(reports.daily_volume(txns))
