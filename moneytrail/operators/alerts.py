@@ -199,3 +199,17 @@ def rolling_velocity(txns: DataFrame, hours: int = 24, t: Thresholds = DEFAULT)
         F.col("b.in_window").alias("max_window_txn"),
         F.timestamp_add("MICROSECOND", -F.col("b.neg_us"), epoch).alias("window_end"),
     ).where(F.col("max_window_txn") > t.velocity_max_per_day)
+
+
+VELOCITY_ROLLING_24H_SQL = """
+WITH w AS (
+  SELECT account_from, "timestamp" AS ts,
+         COUNT(*) OVER (PARTITION BY account_from ORDER BY "timestamp"
+                        RANGE BETWEEN INTERVAL '86399999999 microseconds' PRECEDING AND CURRENT ROW) AS c
+  FROM transfers WHERE account_from IS NOT NULL AND "timestamp" IS NOT NULL
+), best AS (SELECT account_from, MAX(c) AS m FROM w GROUP BY account_from)
+SELECT b.account_from, b.m AS max_window_txn, MIN(w.ts) AS window_end
+FROM best b JOIN w ON w.account_from = b.account_from AND w.c = b.m
+WHERE b.m > 4
+GROUP BY b.account_from, b.m
+"""
