@@ -6,7 +6,7 @@ a run of windows with one minimiser (a super-k-mer) travels as one packed string
 of window fingerprints to the minimiser's bucket.  There, sorting finds for each
 fingerprint every place but the first.
 
-Before anything is shuffled, each batch of documents drops the windows that it
+Before anything is shuffled, each batch of some megabytes drops the windows that it
 has already seen itself, so a passage that fills a large part of the corpus
 reaches its bucket once per batch and not once per document.
 """
@@ -22,12 +22,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import map_batches
-from .words import runs, text_buffers, window_hashes, window_minimum, word_hashes
+from .words import runs, slices, text_buffers, window_hashes, window_minimum, word_hashes
 
 WINDOW = 20
 GROUP = 4
 _HEADER = np.dtype([("doc", "<i8"), ("start", "<i4"), ("n", "<i4")])
 BUCKETS = 1 << 16
+#: Text that a task looks at in one go; bounds its memory.
+BATCH_BYTES = 8 << 20
 
 
 def _ranges(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +53,7 @@ def _pack(k: int, group: int):
     """Documents to packed super-k-mers, and to ranges of windows repeated within the batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
             t = pa.Table.from_batches([b]).sort_by("doc_id")
             ids = t["doc_id"].to_numpy().astype(np.int64)
             words, at = word_hashes(t["text"])

@@ -9,6 +9,7 @@ building Python strings.  A word's hash is a polynomial over its bytes modulo
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -127,6 +128,16 @@ def window_minimum(values: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
+def slices(batch: pa.RecordBatch, text: str, most: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of at most ``most`` bytes of text each; a longer text is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def runs(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... within each run of the given lengths."""
     ends = np.cumsum(lengths)
