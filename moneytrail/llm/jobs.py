@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import bpe, exact_dedup, mixing, quality, repeats, token_files
+from . import bpe, exact_dedup, mixing, near_dup, quality, repeats, token_files
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +39,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents")).drop("kept_text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near duplicates that each document belongs to."""
+    return near_dup.near_duplicates(read_table(spark, data_dir, "documents"))
