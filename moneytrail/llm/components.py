@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .storage import saved
+from .storage import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def components(edges: DataFrame) -> DataFrame:
     """
     a, b = edges.columns
     high, low = F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
-    now, before = saved(edges.where(F.col(a) != F.col(b)).select(high, low).distinct()), None
+    now, before = stored(edges.where(F.col(a) != F.col(b)).select(high, low).distinct(), "links"), None
     while True:
         state = now.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before:
@@ -30,4 +30,4 @@ def components(edges: DataFrame) -> DataFrame:
         large = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        now = saved(small.union(least).distinct())
+        now = stored(small.union(least).distinct(), "links")

@@ -7,8 +7,9 @@ sketch is cut into a few more bands than that, so at least one band that holds a
 shingle is equal in both (pigeonhole).  A band is kept as the XOR of its
 shingles' hashes.  Sketch length and bands depend on the size of the larger set,
 in size bands that double; a document that could meet a larger one from the next
-band makes a sketch for that one too.  Candidates with an equal band are then
-verified on their full sets.
+band makes a sketch for that one too.  Candidates with an equal band are first
+compared by a short sketch of fixed length, whose Hamming distance rules out most
+of those that merely share a passage, and then verified on their full sets.
 
 Bands that very many documents share are treated apart.  Of each document only
 as many of the rarest of them matter as the pigeonhole needs.  Their groups are
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import map_batches, saved
+from .storage import map_batches, stored
 from .words import mix, runs, slices, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -35,7 +36,9 @@ SMALL = 32
 #: Groups up to this size are compared pair by pair.
 SMALL_GROUP = 12
 #: Rounds in which a large group is compared with one pivot, before its remaining open pairs are compared directly.
-PIVOT_ROUNDS = 4
+PIVOT_ROUNDS = 2
+#: Bits of the sketch that candidates are compared by before their full sets.
+SKETCH_BITS = 2048
 BATCH_BYTES = 8 << 20
 _HASH_BITS = 50
 _KEY = np.dtype([("doc", "<u2"), ("low", "<u4"), ("high", "<u2")])
@@ -190,9 +193,19 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
         hashes, sizes = shingle_sets(b.column("text"))
-        ends = np.cumsum(sizes)
-        data = [hashes[e - s : e].tobytes() for s, e in zip(sizes, ends)]
-        yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(data, pa.binary())], ["doc_id", "shingles"])
+        sets = np.split(hashes, np.cumsum(sizes)[:-1])
+        sketches = [np.packbits((np.bincount((x % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool)).tobytes() for x in sets]
+        columns = [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "sketch", "shingles"])
+
+
+def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose sketches differ in a seventh of their joint size at most; the sets differ in at least as many elements."""
+    for b in batches:
+        if len(b):
+            one, other = (np.frombuffer(b"".join(b.column(c).to_pylist()), np.uint64).reshape(len(b), -1) for c in ("one", "other"))
+            apart = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+            yield b.select(["a", "b"]).filter(pa.array(7 * apart <= b.column("n").to_numpy()))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,16 +213,26 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         good = []
         for x, y in zip(b.column("one"), b.column("other")):
             x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-            common = len(np.intersect1d(x, y, assume_unique=True)) if min(len(x), len(y)) * 100 >= 75 * max(len(x), len(y)) else 0
-            good.append(common > 0 and 100 * common >= 75 * (len(x) + len(y) - common))
-        yield pa.RecordBatch.from_arrays([b.column("a"), b.column("b")], ["a", "b"]).filter(pa.array(good, pa.bool_()))
+            common = len(np.intersect1d(x, y, assume_unique=True))
+            good.append(100 * common >= 75 * (len(x) + len(y) - common))
+        yield b.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+
+def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """Pairs (a, b) with a column of both documents' sets as one and other, and their joint size n."""
+    one = sets.select(F.col("doc_id").alias("a"), F.col(column).alias("one"), F.col("n").alias("n_a"))
+    other = sets.select(F.col("doc_id").alias("b"), F.col(column).alias("other"), F.col("n").alias("n_b"))
+    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other", (F.col("n_a") + F.col("n_b")).alias("n"))
+
+
+def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) without those whose sketches show that they can't be similar."""
+    return stored(map_batches(_with_both(pairs, sets, "sketch"), _close, "a long, b long"), "candidates")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("other"))
-    return map_batches(pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other"), _similar, "a long, b long")
+    return map_batches(_with_both(pairs, sets, "shingles"), _similar, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -223,12 +246,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     n_buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = saved(map_batches(map_batches(texts, _sketch(n_buckets), _SKETCHED).repartition("bucket"), _match, _FOUND))
+    found = stored(map_batches(map_batches(texts, _sketch(n_buckets), _SKETCHED).repartition("bucket"), _match, _FOUND), "bands")
 
     rows = found.where("doc_id is not null").select(F.col("a").alias("ref"), "doc_id", "n", "same", "spare0", "spare1")
     # Documents with equal sets are one class, which its least doc_id stands for.
     least = rows.where("n > 0").groupBy("same").agg(F.min("doc_id").alias("head"))
-    classes = saved(rows.where("n > 0").join(least, "same").select("ref", "doc_id", "head", "spare0", "spare1"))
+    classes = stored(rows.where("n > 0").join(least, "same").select("ref", "doc_id", "head", "spare0", "spare1"), "classes")
     of = lambda side: classes.select(F.col("ref").alias(side), F.col("head").alias(f"head_{side}"))
     pairs = found.where("b is not null").select("a", "b").join(of("a"), "a").join(of("b"), "b")
     pairs = pairs.select(F.least("head_a", "head_b").alias("a"), F.greatest("head_a", "head_b").alias("b")).where("a <> b").distinct()
@@ -238,16 +261,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     crowd = found.where("key is not null").select("a", "later", "key", "members").withColumns({"nth": F.row_number().over(by_rarity), "in_crowds": F.count("*").over(Window.partitionBy("a", "later"))})
     crowd = crowd.join(classes.withColumnRenamed("ref", "a"), "a")
     crowd = crowd.where(F.col("nth") <= F.col("in_crowds") - F.when(F.col("later") == 0, F.col("spare0")).otherwise(F.col("spare1")))
-    pairs, crowd = saved(pairs), saved(crowd.select("key", F.col("head").alias("node")).distinct())
+    pairs, crowd = stored(pairs, "pairs"), stored(crowd.select("key", F.col("head").alias("node")).distinct(), "crowds")
 
     wanted = pairs.select("a").union(pairs.select("b")).union(crowd.select("node")).distinct().withColumnRenamed("a", "doc_id")
-    sets = saved(map_batches(texts.join(wanted, "doc_id", "left_semi"), _sets, "doc_id long, shingles binary").dropDuplicates(["doc_id"]))
-    links = saved(_verified(pairs, sets))
+    sets = map_batches(texts.join(wanted, "doc_id", "left_semi"), _sets, "doc_id long, n long, sketch binary, shingles binary")
+    sets = stored(sets.dropDuplicates(["doc_id"]), "sets")
+    pairs = _plausible(pairs, sets)
+    # Each document is first compared with one partner; most other pairs then lie within a component and need no comparison.
+    tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+    links = stored(_verified(tried, sets), "links")
+    joined = components(links)
+    place = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"at_{side}"))
+    apart = pairs.join(tried, ["a", "b"], "left_anti").join(place("a"), "a", "left").join(place("b"), "b", "left")
+    apart = apart.where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select("a", "b")
+    links = stored(links.union(_verified(apart, sets)), "links")
     joined = components(links)
     for turn in range(PIVOT_ROUNDS + 1):
         placed = crowd.join(joined, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
         groups = placed.groupBy("key").agg(F.min("component").alias("from"), F.max("component").alias("to"), F.min(F.struct("node", "component")).alias("pivot"))
-        placed = saved(placed.join(groups.where("from <> to").select("key", "pivot"), "key"))  # groups that aren't one component yet
+        placed = stored(placed.join(groups.where("from <> to").select("key", "pivot"), "key"), "crowds")  # groups that aren't one component yet
         if placed.isEmpty():
             break
         if turn < PIVOT_ROUNDS:
@@ -255,7 +287,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         else:
             other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
             more = placed.join(other, "key").where("node < b and component <> component_b").select(F.col("node").alias("a"), "b")
-        links = saved(links.union(_verified(more.distinct(), sets)))
+        links = stored(links.union(_verified(_plausible(more.distinct(), sets), sets)), "links")
         joined = components(links)
         crowd = placed.where("node <> pivot.node").select("key", "node")
     heads = classes.select("doc_id", "head").distinct().join(joined.withColumnRenamed("node", "head"), "head", "left")

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, scratch_path
 
 PACKAGE = Path(__file__).resolve().parents[1]
 
@@ -22,6 +22,13 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows read back from a new Parquet table in the checkpoint folder: smaller than a checkpoint, and read by column."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @lru_cache(maxsize=None)
 def _ship(application: str) -> None:
     """Give every Python worker of the running application this package, as ``--py-files`` would."""
