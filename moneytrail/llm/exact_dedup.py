@@ -156,4 +156,4 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, ...] = PRIMES, chunk: i
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that ``exact_duplicates`` keeps, with all their columns."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi")
+    return docs.join(exact_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)

@@ -293,3 +293,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     heads = classes.select("doc_id", "head").distinct().join(joined.withColumnRenamed("node", "head"), "head", "left")
     heads = heads.select("doc_id", F.coalesce("component", "head").alias("component_id"))
     return rows.join(heads, "doc_id", "left").select("doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents without those that are linked to one of smaller doc_id, with all their columns."""
+    return docs.join(near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
