@@ -8,7 +8,7 @@ shingle is equal in both (pigeonhole).  A band is kept as the XOR of its
 shingles' hashes.  Sketch length and bands depend on the size of the larger set,
 in size bands that double; a document that could meet a larger one from the next
 band makes a sketch for that one too.  Candidates with an equal band are first
-compared by a short sketch of fixed length, whose Hamming distance rules out most
+compared by a short sketch, whose Hamming distance rules out most
 of those that merely share a passage, and then verified on their full sets.
 
 Bands that very many documents share are treated apart.  Of each document only
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .components import components
-from .storage import map_batches, stored
+from .storage import map_batches, small, stored
 from .words import mix, runs, slices, window_hashes, word_hashes
 
 SHINGLE = 5
@@ -37,8 +37,8 @@ SMALL = 32
 SMALL_GROUP = 12
 #: Rounds in which a large group is compared with one pivot, before its remaining open pairs are compared directly.
 PIVOT_ROUNDS = 2
-#: Bits of the sketch that candidates are compared by before their full sets.
-SKETCH_BITS = 2048
+#: Least number of bits, and bits per shingle, of the sketch that candidates are compared by before their full sets.
+SKETCH_BITS, BITS_PER_SHINGLE = 256, 2
 BATCH_BYTES = 8 << 20
 _HASH_BITS = 50
 _KEY = np.dtype([("doc", "<u2"), ("low", "<u4"), ("high", "<u2")])
@@ -190,11 +190,18 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows(len(pairs), a=pairs[:, 0], b=pairs[:, 1])
 
 
+def _parity_sketch(hashes: np.ndarray) -> bytes:
+    """A bit per hash remainder, set if an odd number of hashes has it.  Its length is a power of two that fits the set's size."""
+    bits = max(SKETCH_BITS, 1 << (BITS_PER_SHINGLE * len(hashes) - 1).bit_length()) if len(hashes) else SKETCH_BITS
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
         hashes, sizes = shingle_sets(b.column("text"))
         sets = np.split(hashes, np.cumsum(sizes)[:-1])
-        sketches = [np.packbits((np.bincount((x % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1).astype(bool)).tobytes() for x in sets]
+        sketches = [_parity_sketch(x) for x in sets]
         columns = [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary()), pa.array([x.tobytes() for x in sets], pa.binary())]
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "sketch", "shingles"])
 
@@ -202,10 +209,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs whose sketches differ in a seventh of their joint size at most; the sets differ in at least as many elements."""
     for b in batches:
-        if len(b):
-            one, other = (np.frombuffer(b"".join(b.column(c).to_pylist()), np.uint64).reshape(len(b), -1) for c in ("one", "other"))
-            apart = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
-            yield b.select(["a", "b"]).filter(pa.array(7 * apart <= b.column("n").to_numpy()))
+        good = []
+        for x, y, n in zip(b.column("one"), b.column("other"), b.column("n").to_pylist()):
+            x, y = sorted((np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), key=len)
+            y = np.bitwise_xor.reduce(y.reshape(-1, len(x)), axis=0)  # folded, a sketch is that of half the length
+            good.append(7 * int(np.bitwise_count(x ^ y).sum()) <= n)
+        yield b.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,9 +229,10 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _with_both(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
     """Pairs (a, b) with a column of both documents' sets as one and other, and their joint size n."""
-    one = sets.select(F.col("doc_id").alias("a"), F.col(column).alias("one"), F.col("n").alias("n_a"))
-    other = sets.select(F.col("doc_id").alias("b"), F.col(column).alias("other"), F.col("n").alias("n_b"))
-    return pairs.join(one, "a").join(other, "b").select("a", "b", "one", "other", (F.col("n_a") + F.col("n_b")).alias("n"))
+    few = small(pairs)
+    one = sets.join(few, F.col("doc_id") == F.col("a")).select("a", "b", F.col(column).alias("one"), F.col("n").alias("n_a"))
+    other = sets.join(few, F.col("doc_id") == F.col("b")).select("a", "b", F.col(column).alias("other"), F.col("n").alias("n_b"))
+    return one.join(other, ["a", "b"]).select("a", "b", "one", "other", (F.col("n_a") + F.col("n_b")).alias("n"))
 
 
 def _plausible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -264,17 +274,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs, crowd = stored(pairs, "pairs"), stored(crowd.select("key", F.col("head").alias("node")).distinct(), "crowds")
 
     wanted = pairs.select("a").union(pairs.select("b")).union(crowd.select("node")).distinct().withColumnRenamed("a", "doc_id")
-    sets = map_batches(texts.join(wanted, "doc_id", "left_semi"), _sets, "doc_id long, n long, sketch binary, shingles binary")
-    sets = stored(sets.dropDuplicates(["doc_id"]), "sets")
+    sets = map_batches(texts.join(small(stored(wanted, "wanted")), "doc_id", "left_semi"), _sets, "doc_id long, n long, sketch binary, shingles binary")
+    sets = stored(sets, "sets")
     pairs = _plausible(pairs, sets)
     # Each document is first compared with one partner; most other pairs then lie within a component and need no comparison.
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(_verified(tried, sets), "links")
+    links = stored(_verified(stored(tried, "tried"), sets), "links")
     joined = components(links)
     place = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"at_{side}"))
     apart = pairs.join(tried, ["a", "b"], "left_anti").join(place("a"), "a", "left").join(place("b"), "b", "left")
     apart = apart.where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select("a", "b")
-    links = stored(links.union(_verified(apart, sets)), "links")
+    links = stored(links.union(_verified(stored(apart, "apart"), sets)), "links")
     joined = components(links)
     for turn in range(PIVOT_ROUNDS + 1):
         placed = crowd.join(joined, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
@@ -287,7 +297,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         else:
             other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
             more = placed.join(other, "key").where("node < b and component <> component_b").select(F.col("node").alias("a"), "b")
-        links = stored(links.union(_verified(_plausible(more.distinct(), sets), sets)), "links")
+        links = stored(links.union(_verified(_plausible(stored(more.distinct(), "more"), sets), sets)), "links")
         joined = components(links)
         crowd = placed.where("node <> pivot.node").select("key", "node")
     heads = classes.select("doc_id", "head").distinct().join(joined.withColumnRenamed("node", "head"), "head", "left")

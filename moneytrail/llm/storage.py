@@ -10,9 +10,12 @@ from pathlib import Path
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..session import checkpoint_root, scratch_path
 
+#: Rows of one or two ids, so some tens of megabytes.
+MOST_BROADCAST_ROWS = 1_000_000
 PACKAGE = Path(__file__).resolve().parents[1]
 
 
@@ -29,6 +32,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most_rows: int = MOST_BROADCAST_ROWS) -> DataFrame:
+    """Marks a stored table of ids for broadcasting if it has few enough rows; otherwise Spark picks the join."""
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 @lru_cache(maxsize=None)
 def _ship(application: str) -> None:
     """Give every Python worker of the running application this package, as ``--py-files`` would."""

@@ -26,6 +26,8 @@ from .storage import map_batches
 
 END_OF_TEXT = 0
 ROW_GROUP_BYTES, PAGE_BYTES = 64 << 20, 256 << 10
+#: Most files whose offsets (one small row each) are broadcast; beyond, Spark picks the join.
+MOST_BROADCAST_FILES = 200_000
 
 
 @lru_cache(maxsize=2)
@@ -88,6 +90,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     files = rows.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     files = files.select("file", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("before_file"))
+    if len(rows.inputFiles()) <= MOST_BROADCAST_FILES:
+        files = F.broadcast(files)
     return rows.join(files, "file").select(
         "doc_id", (F.col("before_file") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"
     )
