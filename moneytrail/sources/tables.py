@@ -28,6 +28,12 @@ def _fs_and_path(spark: SparkSession, location: str):
     return fs, path
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised."""
+    fs, path = _fs_and_path(spark, location)
+    return fs.exists(path)
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Complete versions (folders with a _SUCCESS marker) of a stored table."""
     fs, path = _fs_and_path(spark, table_dir)

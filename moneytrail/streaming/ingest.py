@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moneytrail.schema import FEED, LEDGER_COLUMNS
 from moneytrail.sources import feed as fd
+from moneytrail.sources.tables import path_exists
 
 
 def feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -24,10 +25,10 @@ def feed_stream(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _earlier_appends(spark: SparkSession, appended_dir: str, epoch_id: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(appended_dir)
-    except Exception:
+    """Transfers appended by epochs before this one; None before the first.  An unreadable table stops the ingest."""
+    if epoch_id == 0 or not path_exists(spark, appended_dir):
         return None
+    df = spark.read.parquet(appended_dir)
     return df.where(F.col("epoch") < epoch_id).select(*LEDGER_COLUMNS)
 
 
@@ -56,8 +57,8 @@ def start_feed_ingest(spark: SparkSession, landing_dir: str, base_ledger: DataFr
 
 def appended_transfers(spark: SparkSession, out_dir: str) -> DataFrame:
     """All transfers the stream has appended so far."""
-    try:
-        return spark.read.parquet(f"{out_dir.rstrip('/')}/appended").select(*LEDGER_COLUMNS)
-    except Exception:
+    appended = f"{out_dir.rstrip('/')}/appended"
+    if not path_exists(spark, appended):
         return spark.createDataFrame([], ", ".join(f"{c} {t}" for c, t in zip(LEDGER_COLUMNS, [
             "string", "timestamp_ntz", "string", "string", "decimal(18,2)", "string", "string", "string", "boolean"])))
+    return spark.read.parquet(appended).select(*LEDGER_COLUMNS)

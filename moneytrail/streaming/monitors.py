@@ -32,6 +32,7 @@ from moneytrail.operators.alerts import is_high_risk, is_structuring
 from moneytrail.operators.scoring import score_signals
 from moneytrail.schema import LEDGER
 from moneytrail.session import ship_by_value
+from moneytrail.sources.tables import path_exists
 
 
 def transfer_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -176,10 +177,7 @@ def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[int, DataFrame
 def current(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """Newest row of every key: the latest compacted snapshot plus the epochs written after it."""
     upto, snapshot = _latest_snapshot(spark, out_dir)
-    try:
-        epochs = spark.read.parquet(out_dir).where(F.col("epoch") > upto)
-    except Exception:
-        epochs = None
+    epochs = spark.read.parquet(out_dir).where(F.col("epoch") > upto) if path_exists(spark, out_dir) else None
     parts = [p for p in (snapshot, epochs) if p is not None]
     if not parts:
         return spark.createDataFrame([], schema)
@@ -192,10 +190,9 @@ def compact(spark: SparkSession, out_dir: str, keys: list[str]) -> int:
     """Write the current table as a snapshot up to the newest epoch, so later reads skip
     the epochs before it.  Returns that epoch (-1 when nothing was written yet).
     Epoch folders are left in place; removing them is up to the operator."""
-    try:
-        newest = spark.read.parquet(out_dir).agg(F.max("epoch")).first()[0]
-    except Exception:
+    if not path_exists(spark, out_dir):
         return -1
+    newest = spark.read.parquet(out_dir).agg(F.max("epoch")).first()[0]
     if newest is None:
         return -1
     state = current(spark, out_dir, keys, "k string")

@@ -18,17 +18,10 @@ NUM = re.compile(r"^[+-]?[0-9]+(\.[0-9]+)?$")
 MISSING = object()
 
 
-def _dup_check(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise ValueError("duplicate key")
-    return dict(pairs)
-
-
 def parse_timestamp(s):
     if not isinstance(s, str):
         return None
-    m = ISO.match(s)
+    m = ISO.fullmatch(s)
     if not m:
         return None
     date, hh, mm, ss, frac, zone = m.groups()
@@ -53,7 +46,7 @@ def parse_amount(v):
             return None
     elif isinstance(v, Decimal):
         raw = v
-    elif isinstance(v, str) and NUM.match(v):
+    elif isinstance(v, str) and NUM.fullmatch(v):
         raw = Decimal(v)
     else:
         return None
@@ -92,7 +85,7 @@ def typed(obj):
 def conform(payload):
     """(reason, field, typed values) of one payload."""
     try:
-        obj = json.loads(payload, parse_float=Decimal, object_pairs_hook=_dup_check)
+        obj = json.loads(payload, parse_float=Decimal)
     except (ValueError, TypeError):
         return "malformed", None, None
     if not isinstance(obj, dict):

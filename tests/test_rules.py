@@ -8,8 +8,9 @@ from decimal import Decimal
 import pytest
 
 from moneytrail.operators import reports, scoring
+from conftest import duck, sf_dir
 from moneytrail.schema import LEDGER, RISK_SCORES
-from moneytrail.sources.tables import upsert
+from moneytrail.sources.tables import read_table, upsert
 
 DAY = dt.datetime(2026, 3, 2, 9, 0)
 
@@ -166,3 +167,10 @@ def test_rolling_velocity_sees_bursts_across_midnight(spark):
 
     got = alerts.rolling_velocity(spark.createDataFrame(rows, LEDGER)).collect()
     assert [(r["account_from"], r["max_window_txn"]) for r in got] == [("MID", 6)]
+
+
+@pytest.mark.parametrize("ranges", [4, 32])
+def test_cumulative_shares_are_exact_over_many_ranges(spark, ranges):
+    txns = read_table(spark, sf_dir("sf0.1"), "transfers")
+    got = [(r["account_from"], r["amount_rank"], r["cumulative_share"]) for r in reports.account_ranking(txns, ranges).collect()]
+    assert sorted(got) == sorted((r[0], r[3], r[5]) for r in duck(sf_dir("sf0.1")).execute(reports.ACCOUNT_RANKING_SQL).fetchall())
