@@ -10,6 +10,7 @@ from moneytrail.operators.graph import betweenness as bc
 from moneytrail.operators.graph import communities as cm
 from moneytrail.operators.graph import edges as ge
 from moneytrail.operators.graph import roles
+from moneytrail.operators.graph.merging import merged_communities
 from moneytrail.operators.graph.metrics import graph_metrics as compute_metrics
 from moneytrail.operators.graph.pagerank import pagerank
 from moneytrail.session import scratch_path
@@ -115,14 +116,14 @@ def sampled_betweenness(spark: SparkSession, data_dir: str, pivots: int = 256) -
 
 def greedy_modularity_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy modularity communities, identical to one-merge-at-a-time merging."""
-    result, _ = cm.greedy_modularity(_graph(spark, data_dir), mode="sequential")
+    result, _ = cm.greedy_modularity(_graph(spark, data_dir))
     return result.select("account", "community_id")
 
 
 def community_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of greedy communities and the partition's modularity."""
     graph = _graph(spark, data_dir)
-    result, _ = cm.greedy_modularity(graph, mode="sequential")
+    result, _ = cm.greedy_modularity(graph)
     return cm.modularity(graph, result)
 
 
@@ -171,11 +172,10 @@ def analyze_flow_graph_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def community_parallel_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Community count and modularity when every mutually-best pair merges each round.
+    """Community count and modularity when many communities merge each round.
 
     Set beside community_modularity, it shows how far the faster parallel merge
     drifts from the one-at-a-time partition on the same graph.
     """
     graph = _graph(spark, data_dir)
-    result, _ = cm.greedy_modularity(graph, mode="parallel")
-    return cm.modularity(graph, result)
+    return cm.modularity(graph, merged_communities(graph))

@@ -13,10 +13,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-WAREHOUSE_CONF = "moneytrail.warehouse.dir"
 
 # Settings the jobs are designed for; AQE coalesces small shuffles and splits
 # skewed join partitions (one payroll sender can hold a large share of rows).
@@ -51,19 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc._jsc.sc().getCheckpointDir().get()
 
 
-def warehouse_root(spark: SparkSession) -> str:
-    """Folder where jobs store result tables (default: under the checkpoint folder)."""
-    configured = spark.conf.get(WAREHOUSE_CONF, None)
-    if configured:
-        return configured.rstrip("/")
-    return checkpoint_root(spark).rstrip("/") + "/warehouse"
-
-
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path on shared storage for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """The same rows read back from a new table on shared storage, so that loops start each round from a short plan."""
+    path = scratch_path(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
 

@@ -13,6 +13,7 @@ from moneytrail.operators.graph import betweenness as bc
 from moneytrail.operators.graph import communities as cm
 from moneytrail.operators.graph import roles
 from moneytrail.operators.graph.edges import FlowGraph, degree_metrics, graph_accounts
+from moneytrail.operators.graph.merging import merged_communities
 from moneytrail.operators.graph.metrics import graph_metrics
 from moneytrail.operators.graph.pagerank import pagerank
 from moneytrail.schema import GRAPH_METRICS, LEDGER, RISK_SCORES
@@ -44,11 +45,12 @@ def test_example_metrics(spark, example):
     assert (example.n, example.m) == (7, 10)
     scores = spark.createDataFrame([("B", 20, "LOW", "x"), ("C", 45, "MEDIUM", "y"), ("Z", 90, "HIGH", "z")],
                                    RISK_SCORES)
-    got = {r["account"]: r for r in graph_metrics(example, scores, community_mode="sequential").collect()}
+    got = {r["account"]: r for r in graph_metrics(example, scores).collect()}
     assert set(got) == set(EXPECTED)
     for acc, (i, o, dc, pr, b, c, role) in EXPECTED.items():
         r = got[acc]
-        assert (r["in_degree"], r["out_degree"], r["community_id"], r["network_role"]) == (i, o, c, role)
+        assert (r["in_degree"], r["out_degree"], r["network_role"]) == (i, o, role)
+        assert {x for x in got if got[x]["community_id"] == r["community_id"]} == {x for x in EXPECTED if EXPECTED[x][5] == c}
         assert r["degree_centrality"] == pytest.approx(dc, abs=1e-4)
         assert r["pagerank"] == pytest.approx(pr, abs=1e-6)
         assert r["betweenness"] == pytest.approx(b, abs=1e-4)
@@ -57,14 +59,34 @@ def test_example_metrics(spark, example):
     assert blind == {"D", "E", "F"}
 
 
-def test_example_modularity_both_modes(example):
-    for mode in ("sequential", "parallel"):
-        comm, _ = cm.greedy_modularity(example, mode=mode)
+def test_example_communities(example):
+    exact, _ = cm.greedy_modularity(example)
+    assert {r["account"]: r["community_id"] for r in exact.collect()} == {k: v[5] for k, v in EXPECTED.items()}
+    for comm in (exact, merged_communities(example)):
         row = cm.modularity(example, comm).first()
         assert row["communities"] == 2
         assert row["modularity"] == pytest.approx(0.3672, abs=1e-4)
 
 
+def test_merged_communities_are_numbered_from_zero_and_near_the_exact_split(small_graph):
+    merged = merged_communities(small_graph).collect()
+    assert len({r["account"] for r in merged}) == len(merged) == small_graph.n
+    numbers = {r["community_id"] for r in merged}
+    assert numbers == set(range(len(numbers)))
+    exact, _ = cm.greedy_modularity(small_graph)
+    spark = small_graph.edges.sparkSession
+    got, want = (cm.modularity(small_graph, c).first()["modularity"] for c in (spark.createDataFrame(merged), exact))
+    assert got > 0.8 * want
+
+
+def test_a_hub_takes_in_its_leaves(spark):
+    edges = [(f"hub{i % 2}", f"leaf{i}") for i in range(400)] + [("hub0", "hub1")]
+    rows = [(f"t{i}", dt.datetime(2026, 1, 1), a, b, Decimal(5), "PLN", "PL", "ONLINE", False) for i, (a, b) in enumerate(edges)]
+    graph = FlowGraph.from_transfers(spark.createDataFrame(rows, LEDGER))
+    got = {r["account"]: r["community_id"] for r in merged_communities(graph).collect()}
+    assert got["hub0"] != got["hub1"] and all(got[b] == got[a] for a, b in edges[:-1])
+
+
 @pytest.mark.parametrize(
     "i,o,pr,b,role",
     [(5, 2, 0.061, 0.9, "CONSOLIDATOR"), (4, 2, 0.061, 0.0, "STANDARD"), (2, 5, 0.041, 0.9, "DISTRIBUTOR"),
@@ -97,6 +119,12 @@ def test_pagerank_matches_reference(small_graph):
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)
 
 
+def test_pagerank_with_links_over_several_copies(small_graph, monkeypatch):
+    monkeypatch.setattr("moneytrail.operators.graph.pagerank.LINKS_PER_COPY", 2)
+    want = ref.pagerank(_edge_dict(small_graph), steps=3)
+    assert {r["account"]: r["pagerank"] for r in pagerank(small_graph, steps=3).collect()} == pytest.approx(want, abs=1e-12)
+
+
 def test_pagerank_fixed_steps(small_graph):
     want = ref.pagerank(_edge_dict(small_graph), steps=3)
     got = {r["account"]: r["pagerank"] for r in pagerank(small_graph, steps=3).collect()}
@@ -112,6 +140,12 @@ def test_betweenness_matches_reference(small_graph):
         assert got[k] == pytest.approx(want[k], abs=1e-12)
 
 
+def test_betweenness_by_joins_matches_reference(example):
+    want = ref.betweenness(_edge_dict(example, cents=True))
+    in_two_batches = bc.betweenness(example, broadcast_edges=0, pairs_at_once=25)
+    assert {r["account"]: r["betweenness"] for r in in_two_batches.collect()} == pytest.approx(want, abs=1e-12)
+
+
 def test_sampled_betweenness_with_all_pivots_is_exact(small_graph):
     exact = {r["account"]: r["betweenness"] for r in bc.betweenness(small_graph).collect()}
     sampled = {r["account"]: r["betweenness"] for r in bc.sampled_betweenness(small_graph, pivots=10_000).collect()}
@@ -127,7 +161,7 @@ def test_sampled_betweenness_is_an_estimate(small_graph):
 def test_sequential_communities_match_one_merge_at_a_time(small_graph):
     pairs = {(r["a"], r["b"]) for r in cm.undirected_pairs(small_graph.edges).collect()}
     want = ref.greedy_communities(pairs)
-    comm, _ = cm.greedy_modularity(small_graph, mode="sequential")
+    comm, _ = cm.greedy_modularity(small_graph)
     got = {r["account"]: r["community_id"] for r in comm.collect()}
     assert got == want
 
