@@ -75,6 +75,41 @@ def sender_days(txns: DataFrame) -> DataFrame:
     )
 
 
+def rules_by_sender(txns: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Which of the three rules alert on each sender, as booleans."""
+    days = (
+        txns.where(F.col("account_from").isNotNull())
+        .groupBy("account_from", F.to_date("timestamp").alias("txn_date"))
+        .agg(F.count_if(is_structuring(t)).alias("near"), F.count_if(is_high_risk(t)).alias("risky"), F.count("timestamp").alias("sent"))
+    )
+    return days.groupBy("account_from").agg(
+        (F.sum("near") >= t.structuring_min_txn).alias("structuring"),
+        (F.sum("risky") > 0).alias("high_risk_country"),
+        (F.max("sent") > t.velocity_max_per_day).alias("velocity"),
+    )
+
+
+def flagged_review_queue(txns: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Transfers flagged by staff, with the rules that alert on their sender."""
+    rules = ("structuring", "high_risk_country", "velocity")
+    found = {r: F.coalesce(r, F.lit(False)) for r in rules}
+    queue = txns.where("flagged").select("txn_id", "timestamp", "account_from", "amount", "currency", "country")
+    queue = queue.join(rules_by_sender(txns, t), "account_from", "left").withColumns(found)
+    return queue.select("txn_id", "timestamp", "account_from", "amount", "currency", "country", *rules,
+                        F.expr(" or ".join(rules)).alias("rules_agree"))
+
+
+def review_agreement(txns: DataFrame, queue: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
+    """Share of flagged transfers whose sender has an alert, and of alerted senders with a flagged transfer: measure, share."""
+    alerted = rules_by_sender(txns, t).where("structuring or high_risk_country or velocity")
+    seen = queue.select("account_from", F.lit(1.0).alias("seen")).distinct()
+    senders = alerted.join(seen, "account_from", "left").agg(F.avg(F.coalesce("seen", F.lit(0.0))).alias("share"))
+    flagged = queue.agg(F.avg(F.col("rules_agree").cast("double")).alias("share"))
+    return flagged.select(F.lit("flagged_with_alert").alias("measure"), "share").union(
+        senders.select(F.lit("alerted_senders_flagged"), "share")
+    )
+
+
 def velocity_alerts(txns: DataFrame, t: Thresholds = DEFAULT, limit: int | None = None) -> DataFrame:
     """The busiest (sender, day) groups above ``velocity_max_per_day`` transfers.
 
@@ -213,3 +248,17 @@ FROM best b JOIN w ON w.account_from = b.account_from AND w.c = b.m
 WHERE b.m > 4
 GROUP BY b.account_from, b.m
 """
+
+FLAGGED_REVIEW_QUEUE_SQL = """
+WITH days AS (SELECT account_from, CAST(timestamp AS DATE) AS d, COUNT(*) AS n FROM transfers
+              WHERE timestamp IS NOT NULL GROUP BY ALL),
+s AS (SELECT account_from FROM transfers WHERE currency = 'PLN' AND amount BETWEEN 10000 AND 14999
+      GROUP BY account_from HAVING COUNT(*) >= 3),
+f AS (SELECT txn_id, timestamp, account_from, amount, currency, country,
+             COALESCE(account_from IN (SELECT account_from FROM s WHERE account_from IS NOT NULL), FALSE) AS structuring,
+             COALESCE(account_from IN (SELECT account_from FROM transfers WHERE account_from IS NOT NULL
+                      AND country IN ('IR', 'KP', 'RU', 'BY', 'CY')), FALSE) AS high_risk_country,
+             COALESCE(account_from IN (SELECT account_from FROM days WHERE account_from IS NOT NULL AND n > 4), FALSE) AS velocity
+      FROM transfers WHERE flagged)
+SELECT *, structuring OR high_risk_country OR velocity AS rules_agree FROM f
+"""
