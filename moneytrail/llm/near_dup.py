@@ -15,6 +15,9 @@ Bands that very many documents share are treated apart.  Of each document only
 as many of the rarest of them matter as the pigeonhole needs.  Their groups are
 compared with one pivot after another, leaving out what is already connected,
 so a large group of near copies costs one comparison per copy, not per pair.
+Documents that merely share a common passage stay unconnected.  They meet again
+only on their rarest shingles, of which similar sets must share one so early
+that the rest can still make them similar.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ SHINGLE = 5
 SMALL = 32
 #: Groups up to this size are compared pair by pair.
 SMALL_GROUP = 12
-#: Rounds in which a large group is compared with one pivot, before its remaining open pairs are compared directly.
+#: Rounds in which a large group is compared with one pivot, before its open documents are joined on their rarest shingles.
 PIVOT_ROUNDS = 2
 #: Least number of bits, and bits per shingle, of the sketch that candidates are compared by before their full sets.
 SKETCH_BITS, BITS_PER_SHINGLE = 256, 2
@@ -245,6 +248,40 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return map_batches(_with_both(pairs, sets, "shingles"), _similar, "a long, b long")
 
 
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per shingle of each set."""
+    for b in (part for batch in batches for part in slices(batch, "shingles", BATCH_BYTES)):
+        sizes = b.column("n").to_numpy()
+        shingles = np.frombuffer(b"".join(b.column("shingles").to_pylist()), np.int64)
+        columns = [pa.array(np.repeat(b.column("doc_id").to_numpy(), sizes)), pa.array(np.repeat(sizes, sizes)), pa.array(shingles)]
+        yield pa.RecordBatch.from_arrays(columns, ["node", "n", "shingle"])
+
+
+def _meeting_early(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of the given nodes (node, component) in different components that share a shingle early enough.
+
+    All sets are put in the same order, rarest shingles first.  Sets of n and m
+    elements are similar if they share 3/7 of n + m.  None of these comes before
+    the first one shared, so that one stands at most at a seventh of the smaller
+    set and a quarter of the larger.  A passage that many documents share stands
+    late in each of them, unless it is most of the text.
+    """
+    rows = stored(map_batches(sets.join(small(nodes), F.col("doc_id") == F.col("node"), "left_semi"), _unpacked, "node long, n long, shingle long"), "shingles")
+    held = rows.groupBy("shingle").agg(F.count("*").alias("holders"), F.bit_xor(F.xxhash64("node")).alias("who")).where("holders > 1")
+    # Of shingles with the same holders, the first in order stands for all.
+    held = stored(held, "holders")
+    lead = held.groupBy("holders", "who").agg(F.min("shingle").alias("shingle")).select("shingle", F.lit(True).alias("leads"))
+    order, whole = Window.partitionBy("node").orderBy("holders", "shingle"), Window.partitionBy("node")
+    placed = rows.join(held.join(lead, "shingle", "left").select("shingle", "holders", "leads"), "shingle")
+    placed = placed.withColumn("at", F.col("n") - F.count("*").over(whole) + F.row_number().over(order) - 1)  # unshared ones come first
+    placed = stored(placed.where("leads and 4 * at <= n").join(nodes, "node").select("shingle", "node", "component", "n", "at"), "early")
+    other = placed.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "component", "n", "at")])
+    pairs = placed.where("7 * at <= n").join(other, "shingle").where(
+        "component <> component_b and (n < n_b or n = n_b and node < node_b) and 7 * least(n - at, n_b - at_b) >= 3 * (n + n_b)"
+    )
+    return pairs.select(F.least("node", "node_b").alias("a"), F.greatest("node", "node_b").alias("b"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 3/4 or more of their distinct 5-word shingles.
 
@@ -295,8 +332,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if turn < PIVOT_ROUNDS:
             more = placed.where("component <> pivot.component").select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
         else:
-            other = placed.select("key", F.col("node").alias("b"), F.col("component").alias("component_b"))
-            more = placed.join(other, "key").where("node < b and component <> component_b").select(F.col("node").alias("a"), "b")
+            more = _meeting_early(stored(placed.select("node", "component").distinct(), "open"), sets)
         links = stored(links.union(_verified(_plausible(stored(more.distinct(), "more"), sets), sets)), "links")
         joined = components(links)
         crowd = placed.where("node <> pivot.node").select("key", "node")

@@ -70,23 +70,45 @@ def test_fingerprints_of_pieces_join():
     assert f.join(f.of_chunk(data[:23]), f.of_chunk(data[23:]), 37) == f.of_chunk(data)
 
 
-def test_near_duplicates(docs, nothing, texts):
+def near_duplicate_groups(texts):
+    """Set size and least linked id of each text, by comparing all pairs."""
     sets = []
     for t in texts:
         w = split(re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
+    links = [(a, b) for a, b in combinations(range(len(texts)), 2) if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
     top = list(range(len(texts)))
-    for _ in texts:
-        for a, b in combinations(range(len(texts)), 2):
-            if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
-                top[a] = top[b] = min(top[a], top[b])
-        if all(top[t] == t for t in top):
-            break
+    while any(top[a] != top[b] for a, b in links):
+        for a, b in links:
+            top[a] = top[b] = min(top[a], top[b])
+    return {i: (len(s), top[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicates(docs, nothing, texts):
     got = {r[0]: tuple(r)[1:] for r in near_dup.near_duplicates(docs).collect()}
-    assert got == {i: (len(s), top[i]) for i, s in enumerate(sets)}
+    assert got == near_duplicate_groups(texts)
     assert near_dup.near_duplicates(nothing).collect() == []
 
 
+@pytest.mark.parametrize("pivot_rounds", [0, 2])
+def test_near_duplicates_among_texts_that_share_passages(spark, monkeypatch, pivot_rounds):
+    """Shared passages that fill from a third of a text to nearly all of it, on both sides of the limit."""
+    monkeypatch.setattr(near_dup, "PIVOT_ROUNDS", pivot_rounds)
+    r = random.Random(3)
+    say = lambda n: " ".join(f"w{r.randrange(5000)}" for _ in range(n))
+    texts = []
+    for length in (18, 40, 150):
+        passage = say(length)
+        texts += [f"{say(r.randrange(length // 8))} {passage} {say(r.randrange(length // 8))}" for _ in range(25)]
+        texts += [f"{passage} {say(r.randrange(length // 4, 2 * length))}" for _ in range(30)]
+    for t in r.sample(texts, 20):
+        w = t.split()
+        w[r.randrange(len(w))] = "changed"
+        texts.append(" ".join(w))
+    got = near_dup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4))
+    assert {x[0]: tuple(x)[1:] for x in got.collect()} == near_duplicate_groups(texts)
+
+
 def test_repeated_passages(docs, nothing, texts):
     seen, want = set(), {}
     for i, t in enumerate(texts):
