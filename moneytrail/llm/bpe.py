@@ -27,9 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import map_batches
+from .words import slices
 
-#: Most pieces and most stretches of text whose encodings a worker keeps at a time.
-REMEMBERED_PIECES, REMEMBERED_STRETCHES = 500_000, 500_000
+#: Most strings whose encodings each of a worker's three stores keeps at a time.
+REMEMBERED = 150_000
+#: Text that is encoded at a time, in bytes; a longer text is encoded alone.
+BATCH_BYTES = 2 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
 #: How byte-level vocabularies split a text into pieces before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -52,6 +55,8 @@ class Remembered(dict):
     def __missing__(self, text: str) -> bytes:
         ids = self.encode(text)
         if len(text) <= 100:
+            if len(self) >= REMEMBERED:
+                self.clear()
             self[text] = ids
         return ids
 
@@ -74,9 +79,6 @@ class Stretches:
 
     def __call__(self, text: str) -> bytes:
         """Token ids of a text as little-endian 32-bit integers."""
-        for known, most in ((self.pieces, REMEMBERED_PIECES), (self.first, REMEMBERED_STRETCHES), (self.later, REMEMBERED_STRETCHES)):
-            if len(known) > most:
-                known.clear()
         if any(t in text for t in self.special):
             return b"".join(self.special.get(x) or self._plain(x) for x in self.find_special.split(text))
         return self._plain(text)
@@ -161,7 +163,7 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, encode = byte_pairs(vocabulary)
-        for b in batches:
+        for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
             ids = [encode(t or "") for t in b.column(1).to_pylist()]
             decoded = pa.array([pairs.decode(i) for i in ids], pa.binary())
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
@@ -179,7 +181,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, encode = byte_pairs(vocabulary)
-        for b in batches:
+        for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
             rows = []
             for t in b.column(1).to_pylist():
                 ids = encode(t or "")

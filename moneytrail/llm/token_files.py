@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .bpe import Stretches, _byte_alphabet
+from .bpe import BATCH_BYTES, Stretches, _byte_alphabet
 from .storage import map_batches
+from .words import slices
 
 END_OF_TEXT = 0
 ROW_GROUP_BYTES, PAGE_BYTES = 64 << 20, 256 << 10
@@ -58,7 +59,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, written = library_encoder(tokenizer), array("I", [END_OF_TEXT]).tobytes(), 0
-        for b in batches:
+        for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
             ids = [encoder(t or "") + end for t in b.column(1).to_pylist()]
             sizes = np.array([len(i) // 4 for i in ids], dtype=np.int64)
             ends = np.cumsum(sizes)
