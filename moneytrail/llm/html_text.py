@@ -1,10 +1,12 @@
 """Main text of web pages by consensus among the pages of a host.
 
-Each page nominates a container: the innermost one that holds most of its
+Each page nominates a container: the innermost one that holds all of its
 running text outside navigation, adverts and the like.  Containers are named by
 a generalised path of tags and class names without digits, so pages built from
 one template nominate the same path.  Spark counts the votes per host, and every
-page is read again with the path that won on its host.
+page is read again with the path that won on its host.  A page may have more
+text around that container than the others, such as an introduction; only what
+stands in another part of its body is left out.
 """
 
 from __future__ import annotations
@@ -42,7 +44,7 @@ ASIDE_WORDS = frozenset(
     "footer cookie cookies consent notice popup modal newsletter subscribe share sharing social related comment comments replies "
     "respond login signup search pagination widget".split()
 )
-MAIN_SHARE = 0.8
+_PART_OF_BODY = re.compile(r"(?:/(?:html|body)(?:\.[^/]*)?)*(?:/[^/]+)?")
 
 
 def text_blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -84,23 +86,25 @@ def text_blocks(page: str) -> Iterator[tuple[str, str]]:
 
 
 def main_container(page: str) -> str:
-    """Path of the innermost container with most of the page's text; empty if it has none."""
-    inside: Counter[str] = Counter()
-    total = 0
-    for path, text in text_blocks(page):
-        total += len(text)
-        for i, c in enumerate(path + "/"):
-            if c == "/" and i:
-                inside[path[:i]] += len(text)
-    return max((p for p, n in inside.items() if n >= MAIN_SHARE * total), key=lambda p: (p.count("/"), p), default="")
+    """Path of the innermost container with all of the page's text; empty if it has none."""
+    paths = {path for path, _ in text_blocks(page)}
+    if not paths:
+        return ""
+    # What the least and the greatest path share, all paths between them share.
+    first, last = min(split := [p.split("/") for p in paths]), max(split)
+    return "/".join(first[: next((i for i, (a, b) in enumerate(zip(first, last)) if a != b), min(len(first), len(last)))])
 
 
 def extract(page: str, container: str | None) -> str:
-    """Text of a page inside its host's container, or inside its own main one if the page doesn't have that."""
+    """Text of a page in the part of its body that has its host's container, and directly around that part.
+
+    A page without that container gives all its text.
+    """
     blocks = list(text_blocks(page))
-    for path in (container, main_container(page)):
-        if path and (found := [t for p, t in blocks if p == path or p.startswith(path + "/")]):
-            return "\n\n".join(found)
+    within = lambda path, top: path == top or path.startswith(top + "/")
+    if container and any(within(p, container) for p, _ in blocks):
+        part = _PART_OF_BODY.match(container)[0]
+        blocks = [(p, t) for p, t in blocks if within(p, part) or within(part, p)]
     return "\n\n".join(t for _, t in blocks)
 
 

@@ -174,6 +174,21 @@ def test_main_text_of_pages(spark):
     assert sorted((r["page_id"], r["text"]) for r in got) == [(1, "A & B\n\nOne two\n\nThree four"), (2, "A & B\n\nOne two\n\nThree four"), (3, ""), (3, "")]
 
 
+def test_pages_keep_text_beside_their_largest_container(spark):
+    # Pages made up for the test.
+    long = "Most of the text. " * 40
+    nested = f"<body><nav>Menu</nav><article><h1>Title</h1><p>Intro</p><div class=entry-content><p>{long}</p></div></article></body>"
+    listed = f"<body><article><p>Before</p><ul><li>{long}</ul><p>After</p></article></body>"
+    bare = f"<body><article><div class=entry-content><p>{long}</p></div></article></body>"
+    stray = bare.replace("<article>", "<div class=teaser>Elsewhere</div><article>")
+    pages = [("a", nested), ("a", nested), ("b", listed), *[("c", bare)] * 3, ("c", nested), ("c", stray)]
+    rows = [(i, f"http://{host}.example/{i}", page) for i, (host, page) in enumerate(pages)]
+    got = {r["page_id"]: r["text"].split("\n\n") for r in html_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    body = long.strip()
+    whole = ["Title", "Intro", body]
+    assert got == {0: whole, 1: whole, 2: ["Before", body, "After"], 3: [body], 4: [body], 5: [body], 6: whole, 7: [body]}
+
+
 def test_language_model_learns_and_handles_odd_texts(spark, nothing):
     r = random.Random(1)
     say = lambda parts: " ".join("".join(r.choices(parts, k=3)) for _ in range(60))
