@@ -20,13 +20,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .storage import saved
+from .storage import saved, small
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_PASSES = 3
 BLOCKS = 1024
-#: Least number of documents (if a source has as many) among which the last words of a target are sought.
-EDGE_DOCS = 256
 WORDS_PER_SHARD = 1 << 24
 SEED = 20_240_601
 
@@ -154,37 +152,37 @@ def _blocks(sized: DataFrame, seed: int) -> DataFrame:
     sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     passes = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("long")
     sources = sources.withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size"))
+    sources = small(saved(sources.withColumnRenamed("source", "of").drop("weight")))
+
+    # Documents larger than all that the last pass may take don't count towards it.
+    fitting = F.when(F.col("size") <= F.col("rest"), F.col("size")).otherwise(0)
+    blocks = sized.join(sources.select("of", "rest"), F.col("source").eqNullSafe(F.col("of")))
+    blocks = blocks.groupBy("source", "block").agg(F.sum("size").alias("in_block"), F.sum(fitting).alias("fitting"))
+    blocks = blocks.join(sources, F.col("source").eqNullSafe(F.col("of"))).drop("of")
 
     of_source = Window.partitionBy("source")  # at most BLOCKS rows
     in_order = of_source.orderBy("block")
-    blocks = sized.groupBy("source", "block").agg(F.sum("size").alias("in_block"), F.count("*").alias("docs"))
-    blocks = blocks.join(sources, blocks.source.eqNullSafe(sources.source)).drop(sources.source)
-    blocks = blocks.withColumns(
-        {
-            "until": F.sum("in_block").over(in_order),
-            "docs_until": F.sum("docs").over(in_order),
-            "nth": F.row_number().over(in_order) - 1,
-            "n_blocks": F.count("*").over(of_source),
-        }
-    )
-    # The last pass takes whole blocks while they fit, then single documents of the next ones, the edge.
+    blocks = blocks.withColumns({"until": F.sum("fitting").over(in_order), "nth": F.row_number().over(in_order) - 1, "n_blocks": F.count("*").over(of_source)})
+    # The last pass takes whole blocks while they fit, then single documents of all later ones, the edge.
     whole = F.col("until") <= F.col("rest")
     blocks = blocks.withColumns(
         {
             "whole": whole,
+            "n_whole": F.sum(whole.cast("int")).over(of_source),
             "room": F.col("rest") - F.coalesce(F.max(F.when(whole, F.col("until"))).over(of_source), F.lit(0)),
-            "docs_before": F.coalesce(F.max(F.when(whole, F.col("docs_until"))).over(of_source), F.lit(0)),
         }
     )
-    edge = ~F.col("whole") & (F.col("room") >= 1) & (F.col("docs_until") - F.col("docs") - F.col("docs_before") < EDGE_DOCS)
-    blocks = blocks.withColumn("edge", edge).withColumn("copies", F.col("passes") + (F.col("whole") | F.col("edge")).cast("int"))
-    blocks = saved(blocks.select("source", "block", "source_size", "target", "passes", "in_block", "nth", "n_blocks", "room", "edge", "copies"))
+    blocks = blocks.withColumn("edge", ~F.col("whole") & (F.col("room") >= 1))
+    # The edge has the words of about one block, so it counts as one; its documents are dealt over the places of the last pass.
+    counted = F.col("whole") | (F.col("edge") & (F.col("nth") == F.col("n_whole")))
+    blocks = blocks.withColumns({"copies": F.col("passes") + (F.col("whole") | F.col("edge")).cast("int"), "counted": F.col("passes") + counted.cast("int")})
+    blocks = saved(blocks.drop("fitting", "until"))
 
-    quotas = blocks.groupBy("source").agg(F.sum("copies").alias("quota"))
+    quotas = blocks.groupBy("source").agg(F.sum("counted").alias("quota"))
     words = blocks.agg(F.sum("in_block")).first()[0] or 0
     shares = split_quotas(quotas, max(0, (words // WORDS_PER_SHARD).bit_length()), seed)
     ends = shares.groupBy(F.col("source").alias("of")).agg(F.sort_array(F.collect_list(F.col("first") + F.col("n"))).alias("ends"))
-    turned = lambda p: F.when(p < F.col("passes"), F.pmod(F.col("nth") + F.xxhash64(F.lit(seed), p), F.col("n_blocks"))).otherwise(F.col("nth"))
+    turned = lambda p: F.when(p < F.col("passes"), F.pmod(F.col("nth") + F.xxhash64(F.lit(seed), p), F.col("n_blocks"))).otherwise(F.pmod("nth", F.col("n_whole") + 1))
     shard = lambda p: let(p * F.col("n_blocks") + turned(p), lambda at: F.size(F.filter("ends", lambda e: e <= at)))
     shards = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies").cast("int") - 1), shard)).otherwise(F.array().cast("array<int>"))
     return blocks.join(ends, F.col("source").eqNullSafe(F.col("of"))).withColumn("shards", shards)
@@ -195,35 +193,40 @@ def mix_plan(docs: DataFrame, seed: int = SEED) -> DataFrame:
 
     Returns doc_id, size, source_size, target, taken (words, repeats counted) and
     shards (one entry per copy), one row per document.  Every source gives whole
-    blocks up to its target and, of the next blocks, documents of falling size as
-    long as they fit.  Null texts have size 0, null sources form a source of their
+    blocks up to its target and, of all later blocks, documents of falling size as
+    long as they fit; what is missing is less than any document left.  Null texts have size 0, null sources form a source of their
     own, and repeated rows count as documents.  Equal input gives an equal mix; no
     rows give no rows.
     """
     sized = saved(_sized(docs).withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS))))
     blocks = _blocks(sized, seed).select(
-        F.col("source").alias("of"), F.col("block").alias("nr"), "source_size", "target", "passes", "room", "edge", "shards"
+        F.col("source").alias("of"), F.col("block").alias("nr"), "source_size", "target", "passes", "rest", "room", "whole", "edge", "shards"
     )
     dealt = sized.join(blocks, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nr"))).drop("of", "nr")
 
     # How many documents of each size fit at a source's edge, largest first.
-    by_size = dealt.where("edge and size > 0").groupBy("source", "room", "size").agg(F.count("*").alias("n"))
+    counts = saved(dealt.where("edge and size > 0 and size <= room").groupBy("source", "room", "size", "block").agg(F.count("*").alias("n")))
+    by_size = counts.groupBy("source", "room", "size").agg(F.sum("n").alias("n"))
     by_size = by_size.groupBy("source", "room").agg(F.sort_array(F.collect_list(F.struct("size", "n")), False).alias("sizes"))
 
     def fill(a: Column, s: Column) -> Column:
-        return let(
-            F.least(s["n"], F.floor(a["room"] / s["size"])),
-            lambda n: F.struct((a["room"] - n * s["size"]).alias("room"), F.concat(a["fits"], F.array(F.struct(s["size"].alias("of_size"), n.alias("fit")))).alias("fits")),
-        )
+        n = F.least(s["n"], F.floor(a["room"] / s["size"]))
+        fits = F.when(n > 0, F.concat(a["fits"], F.array(F.struct(s["size"].alias("of_size"), n.alias("fit"))))).otherwise(a["fits"])
+        return F.struct((a["room"] - n * s["size"]).alias("room"), fits.alias("fits"))
 
     nothing = F.array().cast("array<struct<of_size:bigint,fit:bigint>>")
     fits = by_size.select(F.col("source").alias("of"), F.inline(F.aggregate("sizes", F.struct(F.col("room").alias("room"), nothing.alias("fits")), fill)["fits"]))
-    nth = F.row_number().over(Window.partitionBy("source", "size").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"))
-    edge = dealt.where("edge").withColumn("nth", nth).join(fits, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size")), "left")
-    edge = edge.withColumn("times", F.col("passes") + (F.col("nth") <= F.coalesce("fit", F.lit(0))).cast("int"))
-    rest = dealt.where("not edge").withColumn("times", F.size("shards").cast("long"))
-    out = ["doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), F.slice("shards", F.lit(1), F.col("times").cast("int")).alias("shards")]
-    return rest.select(*out).unionByName(edge.select(*out))
+    # Documents of one size are taken block by block, so that no size is ordered in one piece.
+    before = F.coalesce(F.sum("n").over(Window.partitionBy("source", "size").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    spots = counts.join(fits, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("of_size"))).withColumn("left", F.col("fit") - before)
+    spots = spots.where("left > 0").select("of", "of_size", F.col("block").alias("nr"), "left")
+    same = F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nr")) & (F.col("size") == F.col("of_size"))
+    nth = F.row_number().over(Window.partitionBy("source", "block", "size").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"))
+    once_more = F.when(F.col("whole"), F.col("size") <= F.col("rest")).otherwise(F.col("nth") <= F.coalesce("left", F.lit(0)))
+    taken = dealt.join(spots, same, "left").withColumn("nth", nth).withColumn("times", F.col("passes") + once_more.cast("int"))
+    return taken.select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), F.slice("shards", F.lit(1), F.col("times").cast("int")).alias("shards")
+    )
 
 
 def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:

@@ -155,6 +155,15 @@ def test_mix_comes_near_its_targets(docs, nothing, texts):
     assert mixed.columns == docs.columns and mixed.count() == plan.shards.map(len).sum() and mixing.mix_plan(nothing).collect() == []
 
 
+def test_mix_meets_its_target_beside_a_very_long_document(spark):
+    """The long document exceeds its source's target and comes first; the short ones must fill it."""
+    first = spark.range(10_000, 20_000).selectExpr(f"min_by(id, pmod(xxhash64({mixing.SEED}, id), {mixing.BLOCKS}))").first()[0]
+    rows = [(i, "w " * 100, "a" if i < 1200 else "b") for i in range(2000)] + [(first, "w " * 150_000, "a")]
+    plan = mixing.mix_plan(spark.createDataFrame(rows, "doc_id long, text string, source string")).toPandas()
+    missing = plan.groupby("source_size").target.first() - plan.groupby("source_size").taken.sum()
+    assert len(missing) == 2 and missing.between(0, 99.9).all()
+
+
 def test_quality_measures_and_verdicts(docs, nothing, texts):
     for r in quality.quality(docs).collect():
         w, places = split(texts[r["doc_id"]]), {}
