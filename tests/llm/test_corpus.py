@@ -220,6 +220,21 @@ def test_quotations_rebuild_conversations(spark):
         1: (1, 0, None, "Shall we meet?"), 2: (1, 1, 1, "Yes, at noon."), 3: (3, 0, None, "Other topic"), 4: (1, 2, 2, "Fine."), 5: (5, 0, None, "Hm"), 6: (6, 0, None, "")}
 
 
+def test_quotations_of_common_phrases_stay_in_their_conversation(spark):
+    # Conversations made up for the test; their messages alternate, and each quotes the two before it.
+    rows, want = [], {}
+    for c in range(3):
+        said = [f"Question {c}", f"Answer {c}", f"More of {c}", "Thanks!", f"By the way {c}", "Thanks!", f"End of {c}"]
+        for t, text in enumerate(said):
+            quotes = [f">> {said[t - 2]}"] * (t > 1) + [f"> {said[t - 1]}"] * (t > 0)
+            rows.append((10 * t + c, "\n".join([*quotes, "", text])))
+            want[10 * t + c] = (c, t)
+    rows += [(100 + i, text) for i, text in enumerate(["Hello", "> Hello\nFirst", "Hello", "> Hello\nSecond"])]
+    want |= {100: (100, 0), 101: (100, 1), 102: (102, 0), 103: (102, 1)}
+    got = quotation.link_quotations(spark.createDataFrame(rows, "message_id long, text string").repartition(3)).collect()
+    assert {r["message_id"]: (r["conversation_id"], r["turn"]) for r in got} == want
+
+
 def test_word_hashes_across_blocks(texts, monkeypatch):
     whole = words.word_hashes(pa.array(texts, pa.string()))
     monkeypatch.setattr(words, "BLOCK", 64)
