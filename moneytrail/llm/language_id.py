@@ -4,7 +4,7 @@ The network reads the UTF-8 bytes of a text in windows, forwards and backwards,
 and labels every byte with a probability for each language; a document's
 probabilities are the means over all its bytes.  Training is backpropagation
 through time in NumPy, on the driver, over windows of a bounded random sample of
-labelled documents (about SAMPLE_DOCS).  Prediction runs on the workers over
+each language's labelled documents (about SAMPLE_DOCS).  Prediction runs on the workers over
 whole texts.
 """
 
@@ -139,23 +139,27 @@ class LanguageModel:
 
 
 def fit_language_model(labelled: DataFrame, sample: int = SAMPLE_DOCS, seed: int = 3) -> LanguageModel:
-    """Train on a random sample of about ``sample`` rows of doc_id, text and lang; the driver holds only these."""
-    labelled = labelled.where("text is not null and lang is not null")
-    share = sample / max(1, labelled.count())
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1_000_000)) < round(share * 1_000_000)
-    rows = labelled.where(drawn).select("doc_id", "text", "lang").collect()
-    rows.sort(key=lambda r: (r["doc_id"] is None, r["doc_id"], r["text"]))
-    languages = sorted({r["lang"] for r in rows})
-    model, random = LanguageModel(languages), np.random.default_rng(seed)
-    windows, labels = [], []
-    for r in rows:
-        data = np.frombuffer(r["text"].encode(), np.uint8)
-        for start in random.integers(0, max(1, len(data) - WINDOW), min(WINDOWS_PER_DOC, 1 + len(data) // WINDOW)):
-            part = data[start : start + WINDOW]
-            windows.append(np.pad(part, (0, WINDOW - len(part))))
-            labels.append(languages.index(r["lang"]))
+    """Train on about ``sample`` random rows of each language, and at least one, from rows of doc_id, text and lang.
+
+    The driver holds only windows of these; every language has the same weight.
+    """
+    drawn = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 11) / float(1 << 53)
+    labelled = labelled.where("text is not null and lang is not null").select("lang", F.col("text").cast("binary").alias("data"), drawn.alias("drawn"))
+    limits = labelled.groupBy("lang").agg(F.greatest(F.min("drawn"), sample / F.count("*")).alias("limit"))
+    rows = labelled.join(F.broadcast(limits), "lang").where("drawn <= limit")
+    size = F.octet_length("data")
+    numbers = F.sequence(F.lit(1), F.least(F.lit(WINDOWS_PER_DOC), 1 + F.floor(size / WINDOW)).cast("int"))
+    start = lambda i: F.pmod(F.xxhash64("drawn", i), F.greatest(F.lit(1), size - WINDOW)).cast("int")
+    cut = F.transform(numbers, lambda i: F.substring("data", start(i) + 1, F.lit(WINDOW)))
+    by_language: dict[str, list[bytes]] = {}
+    for lang, windows in rows.select("lang", cut).collect():
+        by_language.setdefault(lang, []).extend(bytes(w) for w in windows)
+    languages = sorted(by_language)
+    model = LanguageModel(languages)
     if len(languages) > 1:
-        model.train(np.stack(windows), np.array(labels))
+        most = max(map(len, by_language.values()))
+        padded = [np.frombuffer(b"".join(w.ljust(WINDOW, b"\0") for w in sorted(by_language[x])), np.uint8) for x in languages]
+        model.train(np.vstack([np.resize(p, (most, WINDOW)) for p in padded]), np.repeat(np.arange(len(languages)), most))
     return model
 
 

@@ -235,6 +235,15 @@ def test_quotations_of_common_phrases_stay_in_their_conversation(spark):
     assert {r["message_id"]: (r["conversation_id"], r["turn"]) for r in got} == want
 
 
+def test_rare_languages_are_learned(spark):
+    greek = "καλημέρα σε όλους τους φίλους μας εδώ " * 10
+    common = spark.range(20_000).selectExpr("id AS doc_id", "concat('the thing was there ', id) AS text", "'en' AS lang")
+    rare = spark.createDataFrame([(20_000, greek, "el")], common.schema)
+    model = language_id.fit_language_model(common.union(rare))
+    asked = spark.createDataFrame([(1, "όλους τους φίλους"), (2, "there was the thing")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify(asked, model).collect()} == {1: "el", 2: "en"}
+
+
 def test_word_hashes_across_blocks(texts, monkeypatch):
     whole = words.word_hashes(pa.array(texts, pa.string()))
     monkeypatch.setattr(words, "BLOCK", 64)
