@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from moneytrail.llm import bpe, exact_dedup, html_text, language_id, mixing, near_dup, quality, quotation, repeats, token_files, words
 from moneytrail.session import scratch_path
 
@@ -244,6 +245,12 @@ def test_rare_languages_are_learned(spark):
     assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify(asked, model).collect()} == {1: "el", 2: "en"}
 
 
+def test_documents_are_kept_if_no_language_is_given(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (None, "more words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {tuple(r) for r in corpus_pipeline.keep_languages(spark, docs, "").collect()} == {rows[0], rows[3]}
+
+
 def test_word_hashes_across_blocks(texts, monkeypatch):
     whole = words.word_hashes(pa.array(texts, pa.string()))
     monkeypatch.setattr(words, "BLOCK", 64)
