@@ -3,8 +3,8 @@
 Texts are equal when they are identical without white space.  Each text is cut
 into chunks; a chunk's fingerprint is a polynomial over its bytes, and the
 fingerprints of neighbouring chunks combine by shifting one by the length of
-the other, so a document kept in many pieces can be fingerprinted piece by
-piece in parallel.  Equal fingerprints only nominate copies: every nominated
+the other.  Documents are fingerprinted in parallel, the chunks of each one
+after the other.  Equal fingerprints only nominate copies: every nominated
 text is then compared with the one that stays, chunk by chunk.
 """
 
