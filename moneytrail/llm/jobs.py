@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import scratch_path
 from ..sources.tables import read_table
-from . import bpe, exact_dedup, html_text, language_id, mixing, near_dup, quality, repeats, token_files
+from . import bpe, exact_dedup, html_text, language_id, mixing, near_dup, quality, repeats, sharding, token_files
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +58,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = language_id.fit_language_model(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put all documents into eight shards, and tell which ones a ninth would take."""
+    tree = sharding.even_tree(regions=2, racks=2, shards=2)
+    return sharding.place_documents(read_table(spark, data_dir, "documents"), tree, sharding.with_new_region(tree))
