@@ -10,31 +10,33 @@ were consumed, so a restart neither loses nor double-counts rows.  The
 current table is the newest row of every key across epochs.
 
 Per-key state grows with the number of keys (days, sender-days, senders,
-account pairs); for large state use the RocksDB state store provider.
+account pairs); for large state use the RocksDB state store provider, which
+``rocksdb_session`` sets.  Risk scores need it: see ``signal_state``.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from moneytrail.config import DEFAULT, Thresholds
 from moneytrail.functions.columns import mean_cents
-from moneytrail.operators.alerts import is_high_risk, is_structuring
+from moneytrail.operators.alerts import is_structuring
 from moneytrail.operators.scoring import score_signals
 from moneytrail.schema import LEDGER
-from moneytrail.session import ship_by_value
 from moneytrail.sources.tables import path_exists
 
 
+def rocksdb_session(spark: SparkSession) -> SparkSession:
+    """A session of its own whose streams keep their state in RocksDB; the caller's settings stay as they are."""
+    session = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", "spark.sql.session.timeZone"):
+        session.conf.set(name, spark.conf.get(name))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return session
+
+
 def transfer_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(LEDGER)
     if max_files_per_trigger:
@@ -93,46 +95,6 @@ def flow_edge_updates(stream: DataFrame) -> DataFrame:
     )
 
 
-SIGNAL_STATE = "struct_txn long, hr_txn long, exposure string, day_counts string"
-SIGNAL_OUTPUT = "account_from string, struct_txn long, hr_txn long, exposure decimal(28,2), max_daily long"
-
-
-def _signal_state_fn(key, batches: Iterator[pd.DataFrame], state):
-    """Fold a sender's new transfers into its signal inputs (N, X, high-risk count, per-day counts)."""
-    if state.exists:
-        n, hr, x, days = state.get
-        n, hr, x, days = int(n), int(hr), Decimal(x), json.loads(days)
-    else:
-        n, hr, x, days = 0, 0, Decimal(0), {}
-    for pdf in batches:
-        n += int(pdf["is_struct"].sum())
-        hr += int(pdf["is_hr"].sum())
-        x += sum((Decimal(v) for v in pdf["hr_amount"].dropna()), Decimal(0))
-        for d, c in pdf["day"].dropna().value_counts().items():
-            days[str(d)] = days.get(str(d), 0) + int(c)
-    state.update((n, hr, str(x), json.dumps(days)))
-    max_daily = max(days.values()) if days else None
-    yield pd.DataFrame(
-        {"account_from": [key[0]], "struct_txn": [n], "hr_txn": [hr], "exposure": [x], "max_daily": [max_daily]}
-    )
-
-
-def signal_state_updates(stream: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
-    """Per sender, the current signal inputs, re-emitted whenever new transfers arrive."""
-    ship_by_value(sys.modules[__name__])
-    hr = is_high_risk(t)
-    slim = stream.where(F.col("account_from").isNotNull()).select(
-        "account_from",
-        F.coalesce(is_structuring(t), F.lit(False)).alias("is_struct"),
-        F.coalesce(hr, F.lit(False)).alias("is_hr"),
-        F.when(hr, F.coalesce(F.col("amount"), F.lit(0).cast("decimal(18,2)"))).cast("string").alias("hr_amount"),
-        F.to_date("timestamp").cast("string").alias("day"),
-    )
-    return slim.groupBy("account_from").applyInPandasWithState(
-        _signal_state_fn, SIGNAL_OUTPUT, SIGNAL_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-
-
 def _epoch_writer(out_dir: str, shape=None):
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = shape(batch) if shape else batch

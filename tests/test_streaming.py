@@ -9,7 +9,7 @@ from moneytrail.operators import alerts, scoring
 from moneytrail.plans import load_jobs
 from moneytrail.session import scratch_path
 from moneytrail.sources.tables import read_table
-from moneytrail.streaming import ingest, monitors
+from moneytrail.streaming import ingest, monitors, signal_state
 
 
 def _rows(df):
@@ -22,11 +22,12 @@ def test_monitors_survive_restart(spark):
     base = scratch_path(spark, "stream-test")
     landing, out_v, out_s = f"{base}/landing", f"{base}/velocity", f"{base}/scores"
     halves = txns.randomSplit([0.5, 0.5], seed=7)
+    stateful = monitors.rocksdb_session(spark)
     for n, half in enumerate(halves):
         half.write.parquet(f"{landing}/wave={n}")
-        for updates, out, shape in ((monitors.sender_day_updates, out_v, None),
-                                    (monitors.signal_state_updates, out_s, monitors.risk_scores_table)):
-            q = monitors.start_monitor(updates(monitors.transfer_stream(spark, landing)), out, f"{out}-ckpt",
+        for updates, session, out, shape in ((monitors.sender_day_updates, spark, out_v, None),
+                                             (signal_state.signal_inputs, stateful, out_s, monitors.risk_scores_table)):
+            q = monitors.start_monitor(updates(monitors.transfer_stream(session, landing)), out, f"{out}-ckpt",
                                        shape=shape)
             q.awaitTermination()
     velocity = monitors.velocity_alerts_table(monitors.current(spark, out_v, ["account_from", "txn_date"], "x string"))
@@ -69,3 +70,14 @@ def test_compaction_keeps_the_current_table(spark):
     from moneytrail.operators import reports
 
     assert _rows(monitors.current(spark, out, keys, "txn_date date")) == _rows(reports.daily_volume(txns))
+
+
+def test_a_busy_sender_reaches_its_state_as_few_rows(spark):
+    """30,000 transfers of one sender on two days, in three tasks: no more than two rows a batch are shuffled."""
+    rows = spark.range(0, 30_000, numPartitions=3).selectExpr(
+        "'busy' as account_from", "timestamp_ntz'2026-01-01 10:00:00' + make_dt_interval(cast(id % 2 as int)) as timestamp", "'PLN' as currency",
+        "cast(12000.5 as decimal(18,2)) as amount", "if(id < 10, 'IR', null) as country")
+    sums = signal_state.partial_sums(rows).collect()
+    assert 2 <= len(sums) <= 12
+    assert (sum(r["txn"] for r in sums), sum(r["struct_txn"] for r in sums), sum(r["hr_txn"] for r in sums)) == (30_000, 30_000, 10)
+    assert float(sum(r["exposure"] for r in sums)) == 120_005.0 and {r["day"] for r in sums} == {"2026-01-01", "2026-01-02"}
