@@ -9,11 +9,13 @@ from moneytrail.config import DEFAULT, Thresholds
 from moneytrail.operators.graph import betweenness as bc
 from moneytrail.operators.graph import communities as cm
 from moneytrail.operators.graph import edges as ge
-from moneytrail.operators.graph import roles
+from moneytrail.operators.graph import rank_updates, roles
 from moneytrail.operators.graph.merging import merged_communities
 from moneytrail.operators.graph.metrics import graph_metrics as compute_metrics
 from moneytrail.operators.graph.pagerank import pagerank
-from moneytrail.session import scratch_path
+from moneytrail.plans.load_jobs import load_feed
+from moneytrail.session import scratch_path, stored
+from moneytrail.sources.ledger import Ledger
 from moneytrail.sources.tables import read_latest, read_table, upsert, write_version
 
 
@@ -179,3 +181,17 @@ def community_parallel_modularity(spark: SparkSession, data_dir: str) -> DataFra
     """
     graph = _graph(spark, data_dir)
     return cm.modularity(graph, merged_communities(graph))
+
+
+def update_ranks_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, bring the stored ranks up to date from what it changed, and show both ranks of every account."""
+    ledger = Ledger(read_table(spark, data_dir, "transfers"), scratch_path(spark, "ledger"))
+    ranks_dir = scratch_path(spark, "ranks")
+    before = stored(ge.flow_edges(ledger.current()))
+    write_version(rank_updates.rank_weights(before), ranks_dir)
+    load_feed(read_table(spark, data_dir, "transfer_feed"), ledger)
+    old = read_latest(spark, ranks_dir)
+    write_version(rank_updates.updated_weights(old, before, stored(ge.flow_edges(ledger.current()))), ranks_dir)
+    new = rank_updates.ranks(read_latest(spark, ranks_dir)).withColumnRenamed("rank", "new_rank")
+    old = rank_updates.ranks(old).withColumnRenamed("rank", "old_rank")
+    return new.join(old, "account", "left").select("account", "old_rank", "new_rank")

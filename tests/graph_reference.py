@@ -5,6 +5,8 @@ from __future__ import annotations
 import heapq
 from collections import defaultdict
 
+import numpy as np
+
 
 def pagerank(edges: dict[tuple[str, str], float], alpha=0.85, tol=1e-6, max_iter=100, steps=None):
     nodes = sorted({a for a, _ in edges} | {b for _, b in edges})
@@ -28,6 +30,19 @@ def pagerank(edges: dict[tuple[str, str], float], alpha=0.85, tol=1e-6, max_iter
     return r
 
 
+def exact_pagerank(edges: dict[tuple[str, str], float], alpha=0.85):
+    """PageRank as the solution of its linear equations."""
+    at = {v: i for i, v in enumerate(sorted({v for pair in edges for v in pair}))}
+    n = len(at)
+    passed = np.zeros((n, n))
+    for (a, b), w in edges.items():
+        passed[at[b], at[a]] = max(w, 0.0)
+    out = passed.sum(axis=0)
+    passed = np.where(out > 0, passed / np.where(out > 0, out, 1), 1 / n)
+    r = np.linalg.solve(np.eye(n) - alpha * passed, np.full(n, (1 - alpha) / n))
+    return {v: r[i] for v, i in at.items()}
+
+
 def betweenness(edges: dict[tuple[str, str], int]):
     """Brandes with Dijkstra on integer lengths; edges of length <= 0 carry no paths."""
     nodes = sorted({a for a, _ in edges} | {b for _, b in edges})
