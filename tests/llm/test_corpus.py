@@ -199,6 +199,34 @@ def test_pages_keep_text_beside_their_largest_container(spark):
     assert got == {0: whole, 1: whole, 2: ["Before", body, "After"], 3: [body], 4: [body], 5: [body], 6: whole, 7: [body]}
 
 
+PAGE = "<h1>Title</h1><p>" + "Some text, with words. " * 20 + "</p><p>More of it.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f'<article class="page no-sidebar">{PAGE}</article>',
+    f'<article class="post has-comments">{PAGE}</article><div class="comment-list"><article>{"I think so. " * 100}</article></div>',
+    f'<div class="share-price-report">{PAGE}</div><div class="share-buttons">Tell a friend</div>',
+    f'<div class="relative hidden md:block">{PAGE}</div><div hidden>Secret</div>',
+    f'<body><div id=page><div><ul><li><a href=x>Home</a><li><a href=y>News</a></ul></div><div class=post>{PAGE}</div></div>',
+    "<article>" + PAGE.replace("<p>More", "<p title=it's data-x='a > b'>More") + "</article>",
+    f'<form id=f><div class="sidebar">{PAGE}</div><div class="site-footer">Bye</div></form>',
+    f'<div class=all><div class=intro><h1>Title</h1></div><div class=entry>{PAGE[14:]}</div></div><div class=ad>Buy</div>',
+])
+def test_one_page_alone(page):
+    """Pages made up for the test, each with a name or a layout that could mislead."""
+    assert html_text.extract(page, html_text.main_container(page)).split("\n\n") == ["Title", ("Some text, with words. " * 20).strip(), "More of it."]
+
+
+def test_a_host_outvotes_a_page_with_long_side_text(spark):
+    # Pages made up for the test: on one, an unmarked box is longer than the article.
+    page = "<body><div class=story{0}><p>{1}</p></div><div class=box><p>{2}</p></div></body>"
+    rows = [(i, f"http://h.example/{i}", page.format(i, f"Story {i}. " * 30, "Box. " * (100 if i == 4 else 1)), 1, "clash") for i in range(5)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, n_chars int, container string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_pages(pages).collect()}
+    assert got == {i: (f"Story {i}. " * 30).strip() for i in range(5)}
+    assert html_text.extract_pages(pages.limit(0)).collect() == []
+
+
 def test_language_model_learns_and_handles_odd_texts(spark, nothing):
     r = random.Random(1)
     say = lambda parts: " ".join("".join(r.choices(parts, k=3)) for _ in range(60))
