@@ -20,6 +20,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import pyarrow as pa
 import regex
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from .storage import map_batches
 from .words import slices
 
-#: Most strings whose encodings each of a worker's three stores keeps at a time.
-REMEMBERED = 150_000
+#: Most strings whose encodings a store keeps at a time.  Only the store of words between spaces grows that large.
+REMEMBERED = 400_000
 #: Text that is encoded at a time, in bytes; a longer text is encoded alone.
 BATCH_BYTES = 2 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
@@ -56,7 +57,8 @@ class Remembered(dict):
         ids = self.encode(text)
         if len(text) <= 100:
             if len(self) >= REMEMBERED:
-                self.clear()
+                for old in list(islice(self, REMEMBERED // 4)):
+                    del self[old]
             self[text] = ids
         return ids
 
@@ -66,7 +68,12 @@ class Stretches:
 
     def __init__(self, encode_piece: Callable[[str], Iterable[int]], special: dict[str, int]):
         pieces = Remembered(lambda piece: array("I", encode_piece(piece)).tobytes())
-        cut = lambda text: b"".join(map(pieces.__getitem__, PIECES.findall(text)))
+
+        def cut(text: str) -> bytes:
+            found = PIECES.findall(text)
+            # A single piece is remembered by the caller's store.
+            return pieces.encode(text) if len(found) == 1 else b"".join(map(pieces.__getitem__, found))
+
         self.pieces, self.first, self.later = pieces, Remembered(cut), Remembered(lambda text: cut(" " + text))
         self.special = {t: array("I", [i]).tobytes() for t, i in special.items()}
         self.find_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None

@@ -31,3 +31,17 @@ def components(edges: DataFrame) -> DataFrame:
         least = large.groupBy("u").agg(F.min("v").alias("m"))
         small = large.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         now = stored(small.union(least).distinct(), "links")
+
+
+def merged(known: DataFrame, links: DataFrame) -> DataFrame:
+    """Components (node, component) of a graph that new links are added to.
+
+    Only components, not their nodes, take part in the search, so it costs what the new links cost.
+    """
+    a, b = links.columns
+    place = lambda end: known.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
+    ends = links.join(place(a), a, "left").join(place(b), b, "left")
+    found = stored(components(ends.select(F.coalesce(f"_{a}", a).alias("a"), F.coalesce(f"_{b}", b).alias("b"))), "merged")
+    moved = found.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    alone = found.join(known.select("node"), "node", "left_anti")
+    return stored(known.join(moved, "component", "left").select("node", F.coalesce("to", "component").alias("component")).union(alone), "joined")

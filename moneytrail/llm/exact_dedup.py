@@ -123,15 +123,18 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, ...] = PRIMES, chunk: i
     A null text counts as empty, and all empty texts are copies of each other.
     doc_id identifies a document and must not be null: rows without it are left
     out.  Rows that repeat a doc_id with equal text are counted in group_size and
-    all returned.  Other columns are ignored; no rows give no rows.
+    all returned; if a doc_id has several texts, copies of them can stay apart.
+    Other columns are ignored; no rows give no rows.
 
     Only small rows (ids, lengths, fingerprints) are grouped, with partial
     aggregation, so a text that fills a third of the corpus is no bottleneck.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    open_, done = saved(fingerprint_documents(docs, primes, chunk)), None
+    open_, done, left = saved(fingerprint_documents(docs, primes, chunk)), None, None
     while True:
-        key = ["fingerprint", "n_bytes"]
+        # Each round settles at least one text of every group, unless a doc_id has several texts; then their digests decide.
+        before, left = left, open_.count()
+        key = ["text_sha256"] if left == before else ["fingerprint", "n_bytes"]
         best = open_.groupBy(*key).agg(
             F.min(F.struct((-F.col("n_code_points")).alias("most"), "doc_id")).alias("best"), F.count("*").alias("group_size")
         )
@@ -140,7 +143,7 @@ def exact_duplicates(docs: DataFrame, primes: tuple[int, ...] = PRIMES, chunk: i
             F.coalesce("best.doc_id", "doc_id").alias("keep_id"),
             F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         )
-        odd = saved(_differing(docs, groups, chunk))
+        odd = saved(_differing(docs, groups if left != before else groups.limit(0), chunk))
         if odd.isEmpty():
             out = groups
         else:  # different texts share a fingerprint: settle those that agree, group the others anew

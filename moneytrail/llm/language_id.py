@@ -26,6 +26,7 @@ WINDOWS_PER_DOC = 16
 HIDDEN, WINDOW = 8, 64
 STEPS, BATCH, RATE = 120, 256, 0.03
 UNKNOWN = "und"
+#: Letters, and numbers such as fractions, which are no letters.
 _LETTER = re.compile(r"[^\W\d_]")
 #: Windows that are labelled at a time.
 _AT_ONCE = 4096
@@ -173,7 +174,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in (part for batch in batches for part in slices(batch, "text", 4 << 20)):
-            lettered = np.array([bool(t and _LETTER.search(t)) for t in b.column("text").to_pylist()])
+            lettered = np.array([any(c[0].isalpha() for c in _LETTER.finditer(t or "")) for t in b.column("text").to_pylist()])
             p = model.pooled(b.column("text")) if model.languages else np.zeros((len(b), 1))
             best = p.argmax(axis=1)
             known = lettered & bool(model.languages)

@@ -29,9 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .components import components
+from .components import components, merged
 from .storage import map_batches, small, stored
-from .words import mix, runs, slices, window_hashes, word_hashes
+from .words import mix, runs, slices, whole_buckets, window_hashes, word_hashes
 
 SHINGLE = 5
 #: Largest set that uses single shingles for bands; above, size bands end at its doublings.
@@ -149,7 +149,15 @@ _FOUND = "a long, b long, key long, later int, members int, doc_id long, n int,
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from small groups with an equal band, members of large groups, and the documents' own rows."""
+    """Pairs from small groups with an equal band, members of large groups, and the documents' own rows.
+
+    Buckets arrive one after the other, and only some are held at a time.
+    """
+    for part in whole_buckets(batches, "packed", BATCH_BYTES):
+        yield from _match_in(part)
+
+
+def _match_in(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = [c.split()[0] for c in _FOUND.split(", ")]
     types = {"long": pa.int64(), "int": pa.int32()}
     kinds = [types[c.split()[1]] for c in _FOUND.split(", ")]
@@ -293,7 +301,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     n_buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = stored(map_batches(map_batches(texts, _sketch(n_buckets), _SKETCHED).repartition("bucket"), _match, _FOUND), "bands")
+    found = stored(map_batches(map_batches(texts, _sketch(n_buckets), _SKETCHED).repartition("bucket").sortWithinPartitions("bucket"), _match, _FOUND), "bands")
 
     rows = found.where("doc_id is not null").select(F.col("a").alias("ref"), "doc_id", "n", "same", "spare0", "spare1")
     # Documents with equal sets are one class, which its least doc_id stands for.
@@ -316,13 +324,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = _plausible(pairs, sets)
     # Each document is first compared with one partner; most other pairs then lie within a component and need no comparison.
     tried = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-    links = stored(_verified(stored(tried, "tried"), sets), "links")
-    joined = components(links)
+    joined = stored(components(_verified(stored(tried, "tried"), sets)), "joined")
     place = lambda side: joined.select(F.col("node").alias(side), F.col("component").alias(f"at_{side}"))
     apart = pairs.join(tried, ["a", "b"], "left_anti").join(place("a"), "a", "left").join(place("b"), "b", "left")
     apart = apart.where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select("a", "b")
-    links = stored(links.union(_verified(stored(apart, "apart"), sets)), "links")
-    joined = components(links)
+    joined = merged(joined, _verified(stored(apart, "apart"), sets))
     for turn in range(PIVOT_ROUNDS + 1):
         placed = crowd.join(joined, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
         groups = placed.groupBy("key").agg(F.min("component").alias("from"), F.max("component").alias("to"), F.min(F.struct("node", "component")).alias("pivot"))
@@ -333,8 +339,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             more = placed.where("component <> pivot.component").select(F.col("pivot.node").alias("a"), F.col("node").alias("b"))
         else:
             more = _meeting_early(stored(placed.select("node", "component").distinct(), "open"), sets)
-        links = stored(links.union(_verified(_plausible(stored(more.distinct(), "more"), sets), sets)), "links")
-        joined = components(links)
+        joined = merged(joined, _verified(_plausible(stored(more.distinct(), "more"), sets), sets))
         crowd = placed.where("node <> pivot.node").select("key", "node")
     heads = classes.select("doc_id", "head").distinct().join(joined.withColumnRenamed("node", "head"), "head", "left")
     heads = heads.select("doc_id", F.coalesce("component", "head").alias("component_id"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .storage import map_batches
-from .words import runs, slices, text_buffers, window_hashes, window_minimum, word_hashes
+from .words import mix, runs, slices, text_buffers, whole_buckets, window_hashes, window_minimum, word_hashes
 
 WINDOW = 20
 GROUP = 4
@@ -70,7 +70,7 @@ def _pack(k: int, group: int):
             if not len(doc):
                 continue
             first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)])
-            size, bucket = np.diff(np.r_[first, len(doc)]), (least[first] >> np.uint64(48)).astype(np.int64)
+            size, bucket = np.diff(np.r_[first, len(doc)]), (mix(least[first]) >> np.uint64(48)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")  # one packed row per bucket and batch
             head = np.zeros(len(first), dtype=_HEADER)
             head["doc"], head["start"], head["n"] = doc[first], start[first], size
@@ -105,12 +105,17 @@ def _rows(bucket, packed, doc, first, n) -> pa.RecordBatch:
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Ranges of windows that occur earlier, for the buckets of one partition."""
+    """Ranges of windows that occur earlier; buckets arrive one after the other, and only some are held at a time."""
+    for part in whole_buckets(batches, "packed", BATCH_BYTES):
+        yield from _find_in(part)
+
+
+def _find_in(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     heads, prints = [], []
     for b in batches:
-        known = b.filter(b.column(1).is_null())
-        yield pa.RecordBatch.from_arrays([known.column(3), known.column(4), known.column(5)], ["doc_id", "first", "n"])
-        for packed, n_runs in zip(b.column(1), b.column(2)):
+        b = b.select(["packed", "n_runs", "doc_id", "first", "n"])
+        yield b.filter(b["packed"].is_null()).select(["doc_id", "first", "n"])
+        for packed, n_runs in zip(b["packed"], b["n_runs"]):
             if packed.is_valid:
                 data = packed.as_buffer()
                 heads.append(np.frombuffer(data, _HEADER, n_runs.as_py()))
@@ -132,7 +137,7 @@ def repeated_windows(docs: DataFrame, k: int = WINDOW, group: int = GROUP) -> Da
     """Ranges of windows of ``k`` words that start earlier elsewhere: doc_id, first (word position) and n (windows)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
     packed = map_batches(texts, _pack(k, group), _PACKED)
-    return map_batches(packed.repartition("bucket"), _find, "doc_id long, first int, n int")
+    return map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), _find, "doc_id long, first int, n int")
 
 
 def remove_repeats(docs: DataFrame, k: int = WINDOW) -> DataFrame:

@@ -2,7 +2,7 @@
 
 One row per document, in ascending doc_id order across and within files:
 
-* ``doc_id``, ``n_tokens`` and ``start_in_file`` (tokens before it in its file)
+* ``doc_id``, ``n_tokens`` and ``start_in_task`` (tokens before it in its task's files)
   are plain columns, so positions can be looked up without reading any token;
 * ``ids`` is a list column.  Pages are dictionary-encoded, or delta-encoded once
   a dictionary no longer pays, and small enough that the page indexes let a
@@ -67,12 +67,12 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str) -> None:
             lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
             starts = pa.array(ends - sizes + written)
             written += int(sizes.sum())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sizes), starts, lists], ["doc_id", "n_tokens", "start_in_file", "ids"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(sizes), starts, lists], ["doc_id", "n_tokens", "start_in_task", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
-        map_batches(rows, encode, "doc_id long, n_tokens long, start_in_file long, ids array<int>")
+        map_batches(rows, encode, "doc_id long, n_tokens long, start_in_task long, ids array<int>")
         .write.option("parquet.writer.version", "PARQUET_2_0")
         .option("parquet.enable.dictionary", "true")
         .option("parquet.block.size", ROW_GROUP_BYTES)
@@ -88,13 +88,14 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     row groups and pages.
     """
     rows = spark.read.parquet(path).withColumn("file", F.col("_metadata.file_name"))
-    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("in_file"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
-    files = files.select("file", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("before_file"))
+    # A task may write several files; their documents go on where the last file's ended.
+    files = rows.groupBy("file").agg(F.sum("n_tokens").alias("in_file"), F.min("start_in_task").alias("from"), (F.count("*") == F.count("doc_id")).alias("has_ids"), F.min("doc_id").alias("least"))
+    before = Window.orderBy("has_ids", "least", "from").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
+    files = files.select("file", (F.coalesce(F.sum("in_file").over(before), F.lit(0)) - F.col("from")).alias("before_file"))
     if len(rows.inputFiles()) <= MOST_BROADCAST_FILES:
         files = F.broadcast(files)
     return rows.join(files, "file").select(
-        "doc_id", (F.col("before_file") + F.col("start_in_file")).alias("start"), "n_tokens", "ids"
+        "doc_id", (F.col("before_file") + F.col("start_in_task")).alias("start"), "n_tokens", "ids"
     )
 
 

@@ -3,13 +3,13 @@
 A word is a run of characters other than space and tab to carriage return
 (``[^\\x20\\x09-\\x0D]+``).  Those separators are single bytes in UTF-8, so words
 are cut and hashed on the raw bytes with NumPy, a block at a time, without
-building Python strings.  A word's hash is a polynomial over its bytes modulo
-2**64, finished by a bit mixer; equal words always have equal hashes.
+building Python strings.  A word's hash adds up a well-mixed number for each of
+its bytes and their positions; equal words always have equal hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -29,13 +29,6 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-@lru_cache(maxsize=4)
-def _powers(base: int, n: int) -> np.ndarray:
-    p = np.full(n, base, dtype=np.uint64)
-    p[0] = 1
-    return np.cumprod(p, dtype=np.uint64)
-
-
 @lru_cache(maxsize=2)
 def _byte_values(lower: bool) -> np.ndarray:
     """A 64-bit value for each byte; 0 for separators, so that they add nothing."""
@@ -86,9 +79,12 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
         first[1:] &= ~inside[:-1] | row_start[at + 1 : end]
         s = np.flatnonzero(first)
         if len(s):
-            room = max(BLOCK, 1 << (len(v) - 1).bit_length())
-            total = np.add.reduceat(v * _powers(_BASE, room)[: len(v)], s)
-            hashes.append(mix(total * _powers(pow(_BASE, -1, 1 << 64), room)[s]))
+            # A byte counts by its place in the word, not by powers of a base: sums of these repeat for some long words.
+            begins = np.r_[0, s]
+            place = np.arange(len(v)) - np.repeat(begins, np.diff(np.r_[begins, len(v)]))
+            each = mix(v + place.astype(np.uint64) * np.uint64(_BASE))
+            each[~inside] = 0
+            hashes.append(mix(np.add.reduceat(each, s)))
             starts.append(s + at)
         at = end
     if not hashes:
@@ -128,16 +124,35 @@ def window_minimum(values: np.ndarray, k: int) -> np.ndarray:
     return out
 
 
-def slices(batch: pa.RecordBatch, text: str, most: int) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into parts of at most ``most`` bytes of text each; a longer text is a part of its own."""
+def slices(batch: pa.RecordBatch, text: str, most: int, most_rows: int = 1 << 14) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into parts of at most ``most`` bytes of text and ``most_rows`` rows each; a longer text is a part of its own."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
     at = 0
     while at < len(batch):
-        end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right")))
+        end = min(at + most_rows, max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, side="right"))))
         yield batch.slice(at, end - at)
         at = end
 
 
+def whole_buckets(batches: Iterable[pa.RecordBatch], data: str, most: int) -> Iterator[list[pa.RecordBatch]]:
+    """Rows that are sorted by their column ``bucket``, in parts of whole buckets with about ``most`` bytes of ``data``."""
+    held, size = [], 0
+    for batch in batches:
+        bucket = batch["bucket"].to_numpy()
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[data]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        for cut in np.flatnonzero(np.r_[not held or bucket[:1] != held[-1]["bucket"][-1].as_py(), bucket[1:] != bucket[:-1]]).tolist():
+            before = int(ends[cut - 1] - (ends[at - 1] if at else 0)) if cut > at else 0
+            if size + before >= most:
+                yield [*held, batch.slice(at, cut - at)] if cut > at else held
+                held, size, at = [], 0, cut
+        if at < len(batch):
+            held.append(batch.slice(at))
+            size += int(ends[-1] - (ends[at - 1] if at else 0))
+    if held:
+        yield held
+
+
 def runs(lengths: np.ndarray) -> np.ndarray:
     """0, 1, 2, ... within each run of the given lengths."""
     ends = np.cumsum(lengths)

@@ -66,6 +66,47 @@ def test_exact_duplicates(docs, nothing, texts, primes):
     assert exact_dedup.exact_duplicates(nothing).collect() == []
 
 
+def test_doc_ids_with_several_texts_come_to_an_end(spark):
+    rows = [(1, "a b"), (1, "c d"), (2, "a b"), (2, "c d"), (3, "ab")]
+    got = exact_dedup.exact_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    digests = [(i, hashlib.sha256(t.replace(" ", "").encode()).hexdigest()) for i, t in rows]
+    assert sorted((r["doc_id"], r["text_sha256"]) for r in got) == sorted(digests)
+
+
+def test_long_words_of_two_letters_have_hashes_of_their_own():
+    """Two words whose polynomials agree modulo 2**64 for every base."""
+    a, b = "a", "b"
+    for _ in range(12):
+        a, b = a + b, b + a
+    hashes, at = words.word_hashes(pa.array([a, f"x {b}", f"{a} {b}"], pa.large_string()))
+    assert hashes[0] == hashes[3] and hashes[2] == hashes[4] and len(set(hashes.tolist())) == 3
+
+
+def test_many_short_texts_in_one_batch(spark):
+    rows = spark.range(0, 40_000, numPartitions=1).selectExpr("id as doc_id", "concat('a b c d ', id % 20000) as text")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100000")
+    try:
+        got = near_dup.near_duplicates(rows).where("component_id <> doc_id % 20000 or n_shingles <> 1")
+        assert got.isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_token_files_of_few_rows(spark, docs):
+    """Positions hold when a task writes several files, and without any documents."""
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "3")
+    try:
+        path = scratch_path(spark, "tokens")
+        token_files.write_token_files(docs, bpe.vocabulary_path(), path)
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    rows = sorted((r["doc_id"], r["start"], r["n_tokens"]) for r in token_files.read_token_files(spark, path).collect())
+    assert [start for _, start, _ in rows] == [sum(n for *_, n in rows[:i]) for i in range(len(rows))]
+    path = scratch_path(spark, "tokens")
+    token_files.write_token_files(docs.limit(0), bpe.vocabulary_path(), path)
+    assert token_files.token_checksums(token_files.read_token_files(spark, path)).collect() == []
+
+
 def test_fingerprints_of_pieces_join():
     f, data = exact_dedup.Fingerprints(chunk=64), np.arange(60, dtype=np.uint8)
     assert f.join(f.of_chunk(data[:23]), f.of_chunk(data[23:]), 37) == f.of_chunk(data)
@@ -236,7 +277,7 @@ def test_language_model_learns_and_handles_odd_texts(spark, nothing):
     held_out = {i: lang for i, _, lang in rows[200:]}
     got = language_id.identify(labelled.where("doc_id >= 200"), model).collect()
     assert sum(held_out[x["doc_id"]] == x["lang_pred"] for x in got) >= 95
-    odd = spark.createDataFrame([(1, None), (None, ""), (2, "12 !")], "doc_id long, text string")
+    odd = spark.createDataFrame([(1, None), (None, ""), (2, "12 !"), (3, "12 ½ ²")], "doc_id long, text string")
     assert {x["lang_pred"] for x in language_id.identify(odd, model).collect()} == {"und"}
     assert language_id.fit_language_model(nothing).languages == []
 
