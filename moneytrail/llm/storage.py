@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import shutil
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +46,22 @@ def _ship(application: str) -> None:
     SparkContext._active_spark_context.addPyFile(archive)
 
 
+def _releasing(run: Callable) -> Callable:
+    """``run``, which gives its memory back at the end: a Python worker stays for later tasks and would keep it from its executor."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+            if trim:
+                trim(0)
+
+    return mapped
+
+
 def map_batches(df: DataFrame, run: Callable, schema: str) -> DataFrame:
     """``df.mapInArrow`` with functions of this package."""
     _ship(df.sparkSession.sparkContext.applicationId)
-    return df.mapInArrow(run, schema)
+    return df.mapInArrow(_releasing(run), schema)
