@@ -27,7 +27,6 @@ from .words import mix, runs, slices, text_buffers, whole_buckets, window_hashes
 WINDOW = 20
 GROUP = 4
 _HEADER = np.dtype([("doc", "<i8"), ("start", "<i4"), ("n", "<i4")])
-BUCKETS = 1 << 16
 #: Text that a task looks at in one go; bounds its memory.
 BATCH_BYTES = 8 << 20
 
@@ -49,7 +48,7 @@ def _later(prints: np.ndarray) -> np.ndarray:
     return later
 
 
-def _pack(k: int, group: int):
+def _pack(k: int, group: int, n_buckets: int):
     """Documents to packed super-k-mers, and to ranges of windows repeated within the batch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,12 +64,12 @@ def _pack(k: int, group: int):
             least = window_minimum(window_hashes(words, group), k - group + 1)[where]
             later = _later(prints)
             d, s, n = _ranges(doc[later], start[later])
-            yield _rows(d & (BUCKETS - 1), None, d, s, n)
+            yield _rows(d % n_buckets, None, d, s, n)
             doc, start, prints, least = (x[~later] for x in (doc, start, prints, least))
             if not len(doc):
                 continue
             first = np.flatnonzero(np.r_[True, (least[1:] != least[:-1]) | (doc[1:] != doc[:-1]) | (start[1:] != start[:-1] + 1)])
-            size, bucket = np.diff(np.r_[first, len(doc)]), (mix(least[first]) >> np.uint64(48)).astype(np.int64)
+            size, bucket = np.diff(np.r_[first, len(doc)]), (mix(least[first]) % np.uint64(n_buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")  # one packed row per bucket and batch
             head = np.zeros(len(first), dtype=_HEADER)
             head["doc"], head["start"], head["n"] = doc[first], start[first], size
@@ -136,7 +135,8 @@ def _find_in(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_windows(docs: DataFrame, k: int = WINDOW, group: int = GROUP) -> DataFrame:
     """Ranges of windows of ``k`` words that start earlier elsewhere: doc_id, first (word position) and n (windows)."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    packed = map_batches(texts, _pack(k, group), _PACKED)
+    n_buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = map_batches(texts, _pack(k, group, n_buckets), _PACKED)
     return map_batches(packed.repartition("bucket").sortWithinPartitions("bucket"), _find, "doc_id long, first int, n int")
 
 
