@@ -181,11 +181,15 @@ def _blocks(sized: DataFrame, seed: int) -> DataFrame:
     quotas = blocks.groupBy("source").agg(F.sum("counted").alias("quota"))
     words = blocks.agg(F.sum("in_block")).first()[0] or 0
     shares = split_quotas(quotas, max(0, (words // WORDS_PER_SHARD).bit_length()), seed)
-    ends = shares.groupBy(F.col("source").alias("of")).agg(F.sort_array(F.collect_list(F.col("first") + F.col("n"))).alias("ends"))
+    # Every leaf of the tree draws the next places of the source's permuted passes; the mix holds what the leaves have drawn.
+    draws = shares.where("n > 0").select(F.col("source").alias("of"), "shard", F.explode(F.expr("sequence(first, first + n - 1)")).alias("drawn"))
     turned = lambda p: F.when(p < F.col("passes"), F.pmod(F.col("nth") + F.xxhash64(F.lit(seed), p), F.col("n_blocks"))).otherwise(F.pmod("nth", F.col("n_whole") + 1))
-    shard = lambda p: let(p * F.col("n_blocks") + turned(p), lambda at: F.size(F.filter("ends", lambda e: e <= at)))
-    shards = F.when(F.col("copies") > 0, F.transform(F.sequence(F.lit(0), F.col("copies").cast("int") - 1), shard)).otherwise(F.array().cast("array<int>"))
-    return blocks.join(ends, F.col("source").eqNullSafe(F.col("of"))).withColumn("shards", shards)
+    copies = blocks.where("copies > 0").select("*", F.explode(F.expr("sequence(0, int(copies) - 1)")).alias("copy"))
+    copies = copies.withColumn("place", F.col("copy") * F.col("n_blocks") + turned(F.col("copy")))
+    drawn = copies.join(draws, F.col("source").eqNullSafe(F.col("of")) & (F.col("place") == F.col("drawn")))
+    drawn = drawn.groupBy(F.col("source").alias("of"), F.col("block").alias("nr")).agg(F.sort_array(F.collect_list(F.struct("copy", "shard")))["shard"].alias("shards"))
+    placed = blocks.join(drawn, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("nr")), "left").drop("of", "nr")
+    return placed.withColumn("shards", F.coalesce("shards", F.array().cast("array<bigint>")))
 
 
 def mix_plan(docs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -224,9 +228,8 @@ def mix_plan(docs: DataFrame, seed: int = SEED) -> DataFrame:
     nth = F.row_number().over(Window.partitionBy("source", "block", "size").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id"))
     once_more = F.when(F.col("whole"), F.col("size") <= F.col("rest")).otherwise(F.col("nth") <= F.coalesce("left", F.lit(0)))
     taken = dealt.join(spots, same, "left").withColumn("nth", nth).withColumn("times", F.col("passes") + once_more.cast("int"))
-    return taken.select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), F.slice("shards", F.lit(1), F.col("times").cast("int")).alias("shards")
-    )
+    taken = taken.withColumn("shards", F.slice("shards", F.lit(1), F.col("times").cast("int")))
+    return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
@@ -236,5 +239,4 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     """
     copies = mix_plan(docs, seed).where("doc_id is not null").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("_mixed"), F.explode("shards").alias("_shard"))
     rows = docs.join(copies, F.col("doc_id").cast("long") == F.col("_mixed"))
-    local = F.xxhash64(F.lit(seed), "_shard", "_mixed")
-    return rows.withColumn("_at", local).repartition("_shard").sortWithinPartitions("_shard", "_at").select(*[F.col(f"`{c}`") for c in docs.columns])
+    return rows.repartition("_shard").sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), "_shard", "_mixed")).select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -4,7 +4,8 @@ Each rule looks at simple measures of a text and votes for it, against it, or
 abstains.  How far each rule can be trusted isn't given: expectation
 maximisation estimates it from how the rules agree with each other over the
 whole corpus, and a document is kept by its posterior probability of being good
-text.  A document that breaks one rule is thus not lost if the others vouch for it.
+text.  An objection that the other rules never share carries little weight, so a
+document that breaks such a rule is kept if the others vouch for it.
 
 Measures, votes and the estimation are DataFrame expressions.  The estimation
 sees only how often each combination of votes occurs, which the number of rules
@@ -22,14 +23,15 @@ from .storage import saved
 SPLIT = r"[\x20\x09-\x0D]+"
 STEPS = 25
 #: How often a rule is expected to vote against a good text, and the weight of that expectation in corpora.
-FALSE_ALARMS, PRIOR_WEIGHT = 0.001, 10
+FALSE_ALARMS, PRIOR_WEIGHT = 0.01, 0.1
 #: (name, condition for a vote against the text, condition for a vote in its favour); otherwise the rule abstains.
 RULES = (
     ("few_symbols", "n_symbols > 0.10 * n_words", "n_symbols <= 0.03 * n_words"),
+    ("mostly_letters", "n_marks > 0.08 * word_chars", "n_marks <= 0.05 * word_chars"),
     ("few_capitals", "n_capitals > 0.40 * word_chars", "n_capitals <= 0.15 * word_chars"),
     ("sentence_ends", "n_stops > 0.60 * n_words", "n_stops between 0.01 * n_words and 0.40 * n_words"),
     ("few_repeated_lines", "n_dup_lines > 0.30 * n_lines", "n_dup_lines <= 0.05 * n_lines"),
-    ("few_repeated_passages", "n_repeat_words > 0.20 * n_words", "n_repeat_words <= 0.05 * n_words"),
+    ("few_repeated_passages", "n_repeat_words > 0.10 * n_words", "n_repeat_words <= 0.05 * n_words"),
     ("word_length", "word_chars < 2 * n_words or word_chars > 15 * n_words", "word_chars between 3 * n_words and 12 * n_words"),
 )
 
@@ -67,10 +69,11 @@ def text_measures(docs: DataFrame) -> DataFrame:
         let(F.filter(F.split("text", SPLIT), lambda x: x != ""), of_words).alias("words"),
         let(lines, of_lines).alias("lines"),
         without(r"[#*$%&|<>]+").cast("long").alias("n_symbols"),
+        without(r"[^\p{L}\p{M}\p{N}\x20\x09-\x0D]+").cast("long").alias("n_marks"),
         without(r"\p{Lu}+").cast("long").alias("n_capitals"),
         without(r"[.!?]+").cast("long").alias("n_stops"),
     )
-    return saved(measured).select("doc_id", "words.*", "lines.*", "n_symbols", "n_capitals", "n_stops")
+    return saved(measured).select("doc_id", "words.*", "lines.*", "n_symbols", "n_marks", "n_capitals", "n_stops")
 
 
 def _good(votes: Column, model: Column) -> Column:
@@ -85,8 +88,7 @@ def estimate_rules(votes: DataFrame, steps: int = STEPS) -> DataFrame:
     """Share of good texts, and each rule's accuracy on good and on bad ones, by expectation maximisation: one row.
 
     Starts from the view that a text is bad if any rule votes against it.  The
-    prior FALSE_ALARMS keeps rules from explaining away a kind of bad text that
-    only one of them sees.  One entry per combination of votes takes part, at most
+    prior FALSE_ALARMS is mild: what the corpus shows of a rule soon outweighs it.  One entry per combination of votes takes part, at most
     3 to the number of rules, so the steps run inside one expression.
     """
     seen = votes.groupBy("votes").agg(F.count("*").alias("n")).agg(F.collect_list(F.struct("votes", "n")).alias("seen"))
@@ -118,17 +120,18 @@ def quality(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed (under ten words, or over a fifth of them in repeated 5-word
-    passages), p_good and kept (base rules passed and p_good at least a half).  A
-    null text counts as empty and fails; repeated rows each get their row; other
+    passages), p_good, n_objections (rules that vote against the text) and kept (base
+    rules passed and p_good at least a half).  The rules are weighed on the documents
+    that pass the base rules, since only those await a verdict.  A null text counts as empty and fails; repeated rows each get their row; other
     columns are ignored; no rows give no rows.
     """
     vote = lambda against, favour: F.when(F.expr(against), -1).when(F.expr(favour), 1).otherwise(0)
     measures = text_measures(docs).withColumn("votes", F.array(*[vote(a, f) for _, a, f in RULES]))
-    model = estimate_rules(measures).select("model.*").first()
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    model = estimate_rules(measures.where(~failed)).select("model.*").first()
     rules = F.array(*[F.struct(F.lit(r["good"]).alias("good"), F.lit(r["bad"]).alias("bad")) for r in model["rules"]])
     model = F.struct(F.lit(model["share"]).alias("share"), rules.alias("rules"))
-    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    out = measures.withColumns({"base_failed": failed, "p_good": _good(F.col("votes"), model)})
-    return out.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "p_good", (~F.col("base_failed") & (F.col("p_good") >= 0.5)).alias("kept")
-    )
+    objections = F.size(F.filter("votes", lambda v: v == -1))
+    out = measures.withColumns({"base_failed": failed, "p_good": _good(F.col("votes"), model), "n_objections": objections})
+    kept = ~F.col("base_failed") & (F.col("p_good") >= 0.5)
+    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "p_good", "n_objections", kept.alias("kept"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import string
 import zlib
 from itertools import combinations
 
@@ -212,11 +213,25 @@ def test_quality_measures_and_verdicts(docs, nothing, texts):
         for i in range(len(w) - 4):
             places.setdefault(tuple(w[i : i + 5]), []).append(i)
         repeated = {k for p in places.values() if len(p) > 1 for i in p for k in range(i, i + 5)}
+        lines = [x for x in (texts[r["doc_id"]] or "").split("\n") if split(x)]
+        symbols = sum(c in "#*$%&|<>" for c in texts[r["doc_id"]] or "")
         assert (r["n_words"], r["word_chars"], r["n_repeat_words"]) == (len(w), sum(map(len, w)), len(repeated))
+        assert (r["n_symbols"], r["n_dup_lines"]) == (symbols, len(lines) - len(set(lines)))
         assert r["base_failed"] == (len(w) < 10 or 100 * len(repeated) > 20 * len(w)) and not (r["base_failed"] and r["kept"])
     assert quality.quality(nothing).collect() == []
 
 
+def test_rules_that_stand_alone_are_outvoted(spark):
+    """Two rules object together to symbol-ridden texts; the one about capitals objects alone, and to nothing else amiss."""
+    r = random.Random(3)
+    say = lambda: [r.choice(string.ascii_lowercase) * 2 + r.choice("abcdefgh") + "".join(r.choices(string.ascii_lowercase, k=3)) for _ in range(60)]
+    sentence = lambda words: ". ".join(" ".join(words[i : i + 12]) for i in range(0, 60, 12)) + "."
+    made = [sentence(say()) for _ in range(400)] + [sentence([w + "%%#" for w in say()]) for _ in range(40)] + [sentence(say()).upper() for _ in range(6)]
+    found = quality.quality(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")).toPandas().set_index("doc_id").sort_index()
+    assert not found.base_failed.any() and found.kept[:400].all() and not found.kept[400:440].any()
+    assert (found.n_objections[440:] == 1).all() and found.kept[440:].all()
+
+
 def test_main_text_of_pages(spark):
     page = ("<html><body><nav><a>Menu</a></nav><div class='post-{0}'><article><h1>A &amp; B</h1><p><b>One<br>two<p>Three   four</article>"
             "<div class=comments><p>nice</p></div></div><script>x='<p>no</p>'</script><footer>end</footer>")
