@@ -5,9 +5,10 @@ priority queue holds the neighbouring pairs that can merge, best rank first and
 then leftmost; an entry whose pair has changed meanwhile is skipped.  Decoding
 joins the vocabulary's byte strings.
 
-Text is cut at every single space that stands before a word; no token reaches
-across such a cut.  What lies between two cuts, and each piece in it, is encoded
-once and remembered by each Python worker, up to a fixed number of entries.
+Text is cut at every single space that stands before a word, and at single line
+ends between words; no token reaches across such a cut.  What lies between two
+cuts, and each piece in it, is encoded once and remembered by each Python worker,
+up to a fixed number of entries.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ VOCABULARY_FILE = "byte_bpe_50k.json"
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 _SPACE = "\t-\r \x85\xa0  -     　"
 _CUT = re.compile(f" (?=[^{_SPACE}])")
+_LINE_CUT = re.compile(f"(?<=[^{_SPACE}])\n(?=[^{_SPACE}])")
 _NO_CUT = re.compile(f" (?:[{_SPACE}]|$)")
 
 
@@ -74,13 +76,33 @@ class Stretches:
             # A single piece is remembered by the caller's store.
             return pieces.encode(text) if len(found) == 1 else b"".join(map(pieces.__getitem__, found))
 
-        self.pieces, self.first, self.later = pieces, Remembered(cut), Remembered(lambda text: cut(" " + text))
+        def words(before: str) -> Remembered:
+            """A store of words that stand after ``before``."""
+
+            def encode_word(text: str) -> bytes:
+                # Most words are letters, perhaps with one mark at the end; they need no search for pieces.
+                if text.isalpha():
+                    return pieces.encode(before + text)
+                if text[-1:] < "\x80" and text[:-1].isalpha():
+                    return known[text[:-1]] + pieces[text[-1]]
+                return cut(before + text)
+
+            known = Remembered(encode_word)
+            return known
+
+        self.pieces, self.first, self.later, self.line_end = pieces, words(""), words(" "), pieces["\n"]
         self.special = {t: array("I", [i]).tobytes() for t, i in special.items()}
         self.find_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
 
     def _plain(self, text: str) -> bytes:
         if not text:
             return b""
+        lines = text.split("\n")
+        if not all(line and line == line.strip() for line in lines):
+            lines = _LINE_CUT.split(text)
+        return self.line_end.join(map(self._line, lines))
+
+    def _line(self, text: str) -> bytes:
         first, *later = _CUT.split(text) if _NO_CUT.search(text) else text.split(" ")
         return self.first[first] + b"".join(map(self.later.__getitem__, later))
 

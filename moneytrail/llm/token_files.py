@@ -37,10 +37,10 @@ def library_encoder(path: str) -> Stretches:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    model, alphabet = tokenizer.model, str.maketrans({chr(b): c for c, b in _byte_alphabet().items()})
+    model, characters = tokenizer.model, {b: c for c, b in _byte_alphabet().items()}
 
-    def encode_piece(piece: str) -> Iterator[int]:
-        return (token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(alphabet)))
+    def encode_piece(piece: str) -> list[int]:
+        return [token.id for token in model.tokenize("".join(map(characters.__getitem__, piece.encode())))]
 
     return Stretches(encode_piece, {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()})
 
