@@ -12,6 +12,7 @@ from moneytrail.operators.graph import edges as ge
 from moneytrail.operators.graph import rank_updates, roles
 from moneytrail.operators.graph.merging import merged_communities
 from moneytrail.operators.graph.metrics import graph_metrics as compute_metrics
+from moneytrail.operators.graph.moving import moved_communities
 from moneytrail.operators.graph.pagerank import pagerank
 from moneytrail.plans.load_jobs import load_feed
 from moneytrail.session import scratch_path, stored
@@ -195,3 +196,10 @@ def update_ranks_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     new = rank_updates.ranks(read_latest(spark, ranks_dir)).withColumnRenamed("rank", "new_rank")
     old = rank_updates.ranks(old).withColumnRenamed("rank", "old_rank")
     return new.join(old, "account", "left").select("account", "old_rank", "new_rank")
+
+
+def refined_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged communities after single accounts have moved to where they fit better, with the merged one beside each."""
+    graph = _graph(spark, data_dir)
+    merged = stored(merged_communities(graph))
+    return moved_communities(graph, merged).join(merged.withColumnRenamed("community_id", "merged_id"), "account")

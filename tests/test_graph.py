@@ -15,6 +15,7 @@ from moneytrail.operators.graph import roles
 from moneytrail.operators.graph.edges import FlowGraph, degree_metrics, graph_accounts
 from moneytrail.operators.graph.merging import merged_communities
 from moneytrail.operators.graph.metrics import graph_metrics
+from moneytrail.operators.graph.moving import moved_communities
 from moneytrail.operators.graph.pagerank import pagerank
 from moneytrail.schema import GRAPH_METRICS, LEDGER, RISK_SCORES
 from moneytrail.sources.tables import read_table
@@ -170,3 +171,21 @@ def test_degrees_sum_to_edges(small_graph):
     rows = degree_metrics(small_graph).collect()
     assert sum(r["in_degree"] for r in rows) == small_graph.m == sum(r["out_degree"] for r in rows)
     assert len(rows) == graph_accounts(small_graph.edges).count() == small_graph.n
+
+
+def test_accounts_move_to_the_community_that_they_belong_to(spark):
+    """Two rings of all with all, joined by one transfer; three accounts start on the wrong side."""
+    left, right = [f"l{i}" for i in range(6)], [f"r{i}" for i in range(6)]
+    pairs = [(a, b) for side in (left, right) for a in side for b in side if a < b] + [("l0", "r0")]
+    rows = [(f"t{i}", dt.datetime(2026, 1, 1), a, b, Decimal(5), "PLN", "PL", "ONLINE", False) for i, (a, b) in enumerate(pairs)]
+    graph = FlowGraph.from_transfers(spark.createDataFrame(rows, LEDGER))
+    start = {a: int(a[0] == "r") for a in left + right} | {"l4": 1, "l5": 1, "r5": 0}
+    got = {r["account"]: r["community_id"] for r in moved_communities(graph, spark.createDataFrame(list(start.items()), "account string, community_id int"), None).collect()}
+    assert got == {a: int(a[0] == "r") for a in left + right}
+
+
+def test_moving_raises_the_modularity_of_merged_communities(spark, small_graph):
+    merged = spark.createDataFrame(merged_communities(small_graph).collect())
+    moved = moved_communities(small_graph, merged, 2)
+    before, after = (cm.modularity(small_graph, c).first()["modularity"] for c in (merged, moved))
+    assert after > before and moved.count() == small_graph.n
