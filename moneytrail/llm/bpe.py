@@ -32,7 +32,7 @@ from .storage import map_batches
 from .words import slices
 
 #: Most strings whose encodings a store keeps at a time.  Only the store of words between spaces grows that large.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 #: Text that is encoded at a time, in bytes; a longer text is encoded alone.
 BATCH_BYTES = 2 << 20
 VOCABULARY_FILE = "byte_bpe_50k.json"
