@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
 import graph_reference as ref
@@ -167,6 +168,16 @@ def test_sequential_communities_match_one_merge_at_a_time(small_graph):
     assert got == want
 
 
+def test_edges_longer_than_a_way_round_carry_no_shortest_path():
+    """0 -> 2 is longer than 0 -> 1 -> 2 and goes; 0 -> 3 is just as long as 0 -> 1 -> 3 and stays."""
+    edges = [(0, 1, 5), (1, 2, 5), (0, 2, 11), (1, 3, 7), (0, 3, 12), (3, 1, 1)]
+    whole = bc.Csr(4, *np.array(edges).T)
+    short = bc.without_detours(whole)
+    assert set(zip(short.src.tolist(), short.dst.tolist())) == {(a, b) for a, b, _ in edges} - {(0, 2)}
+    for g in (whole, short):
+        assert bc.dependencies(g, np.arange(4)).tolist() == pytest.approx([0, 2.5, 0, 0])
+
+
 def test_degrees_sum_to_edges(small_graph):
     rows = degree_metrics(small_graph).collect()
     assert sum(r["in_degree"] for r in rows) == small_graph.m == sum(r["out_degree"] for r in rows)
