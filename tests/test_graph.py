@@ -6,6 +6,7 @@ import datetime as dt
 from decimal import Decimal
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import graph_reference as ref
@@ -178,6 +179,18 @@ def test_edges_longer_than_a_way_round_carry_no_shortest_path():
         assert bc.dependencies(g, np.arange(4)).tolist() == pytest.approx([0, 2.5, 0, 0])
 
 
+def test_a_growing_hub_is_not_compared_with_all_its_neighbours_again(monkeypatch):
+    """A hub with 3,000 leaves takes them in one by one."""
+    n, calls = 3000, []
+    rank = cm._Slice._rank
+    monkeypatch.setattr(cm._Slice, "_rank", lambda self, c, x: calls.append(c) or rank(self, c, x))
+    leaves = [f"leaf{i:04d}" for i in range(n)]
+    pairs = pd.DataFrame({"ca": "hub", "cb": leaves, "l": 1, "da": n, "db": 1, "fa": True, "fb": True})
+    merges, _ = cm.replay_merges(pairs, n, (-(n**2), "hub", leaves[-1]))
+    assert merges == [(leaf, "hub") for leaf in leaves]
+    assert len(calls) < 10 * n
+
+
 def test_degrees_sum_to_edges(small_graph):
     rows = degree_metrics(small_graph).collect()
     assert sum(r["in_degree"] for r in rows) == small_graph.m == sum(r["out_degree"] for r in rows)
