@@ -181,8 +181,8 @@ def byte_pairs(path: str) -> tuple[BytePairs, Stretches]:
     return pairs, Stretches(pairs.encode_piece, pairs.special)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id, ids (binary: little-endian unsigned 32-bit integers) and decoded (text) of each document.
+def encode_documents(docs: DataFrame, vocabulary: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, ids (binary: little-endian unsigned 32-bit integers) and decoded (text) of each document, and the columns to keep.
 
     ``vocabulary`` is the path of a byte-level tokenizer file that every worker
     can read.  A null text counts as empty and has no ids.  Strings of special
@@ -195,10 +195,11 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
         for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
             ids = [encode(t or "") for t in b.column(1).to_pylist()]
             decoded = pa.array([pairs.decode(i) for i in ids], pa.binary())
-            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary()), decoded], ["doc_id", "ids", "decoded"])
+            yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary()), decoded, *b.columns[2:]], ["doc_id", "ids", "decoded", *keep])
 
-    encoded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return map_batches(encoded, run, "doc_id long, ids binary, decoded binary").withColumn("decoded", F.col("decoded").cast("string"))
+    encoded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), *keep)
+    kept = "".join(f", `{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
+    return map_batches(encoded, run, f"doc_id long, ids binary, decoded binary{kept}").withColumn("decoded", F.col("decoded").cast("string"))
 
 
 def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
