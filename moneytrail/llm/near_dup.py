@@ -42,7 +42,7 @@ SMALL_GROUP = 12
 PIVOT_ROUNDS = 2
 #: Least number of bits, and bits per shingle, of the sketch that candidates are compared by before their full sets.
 SKETCH_BITS, BITS_PER_SHINGLE = 256, 2
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 19
 _HASH_BITS = 50
 _KEY = np.dtype([("doc", "<u2"), ("low", "<u4"), ("high", "<u2")])
 
