@@ -169,6 +169,16 @@ def test_rolling_velocity_sees_bursts_across_midnight(spark):
     assert [(r["account_from"], r["max_window_txn"]) for r in got] == [("MID", 6)]
 
 
+def test_rolling_velocity_over_more_than_a_day(spark):
+    """One transfer every 10 hours; the one 50 hours earlier has just left the window."""
+    from moneytrail.operators import alerts
+
+    start = dt.datetime(2026, 3, 2, 5)
+    rows = [(f"s{i}", start + dt.timedelta(hours=10 * i), "SLOW", "X", Decimal("100"), "PLN", "PL", "ATM", False) for i in range(9)]
+    got = alerts.rolling_velocity(spark.createDataFrame(rows, LEDGER), hours=50).collect()
+    assert [tuple(r) for r in got] == [("SLOW", 5, start + dt.timedelta(hours=40))]
+
+
 @pytest.mark.parametrize("ranges", [4, 32])
 def test_cumulative_shares_are_exact_over_many_ranges(spark, ranges):
     txns = read_table(spark, sf_dir("sf0.1"), "transfers")
