@@ -2,12 +2,14 @@
 
 Every task first sums up what it read per sender and day, so a sender with a
 large share of all transfers reaches its state as a few rows.  The state holds
-one number for each day of a sender and is never read as a whole: counts only
-rise, so the busiest day is the busier of the old one and the days just changed.
+one number for each day of a sender, the days of a year together, and is never
+read as a whole: counts only rise, so the busiest day is the busier of the old
+one and the days just changed.
 """
 
 from __future__ import annotations
 
+import json
 import sys
 from collections.abc import Iterator
 from decimal import Decimal
@@ -39,27 +41,31 @@ class SignalInputs(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self.totals = handle.getValueState("totals", "struct_txn long, hr_txn long, exposure string, max_daily long")
-        self.days = handle.getMapState("days", "day string", "txn long")
+        self.days = handle.getMapState("days", "year string", "txns string")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         before = self.totals.get() if self.totals.exists() else None
         struct_txn, hr_txn, exposure, busiest = before or (0, 0, "0", 0)
         exposure, new_days = Decimal(exposure), {}
+        # A sender has few rows, for which plain loops are faster than pandas.
         for part in rows:
-            struct_txn += int(part["struct_txn"].sum())
-            hr_txn += int(part["hr_txn"].sum())
-            exposure += sum(part["exposure"], Decimal(0))
-            for day, n in part.dropna(subset=["day"]).groupby("day")["txn"].sum().items():
-                new_days[day] = new_days.get(day, 0) + int(n)
-        for day, n in new_days.items():
-            if self.days.containsKey((day,)):
-                n += self.days.getValue((day,))[0]
-            self.days.updateValue((day,), (n,))
-            busiest = max(busiest, n)
+            struct_txn += sum(part["struct_txn"].tolist())
+            hr_txn += sum(part["hr_txn"].tolist())
+            exposure += sum(part["exposure"].tolist(), Decimal(0))
+            for day, n in zip(part["day"].tolist(), part["txn"].tolist()):
+                if isinstance(day, str):
+                    year = new_days.setdefault(day[:-6], {})
+                    year[day[-5:]] = year.get(day[-5:], 0) + n
+        for year, days in new_days.items():
+            known = json.loads(self.days.getValue((year,))[0]) if self.days.containsKey((year,)) else {}
+            for day, n in days.items():
+                known[day] = known.get(day, 0) + n
+                busiest = max(busiest, known[day])
+            self.days.updateValue((year,), (json.dumps(known),))
         after = struct_txn, hr_txn, str(exposure), busiest
         if before is None or after != tuple(before):
             self.totals.update(after)
-            yield pd.DataFrame({"account_from": [key[0]], "struct_txn": [struct_txn], "hr_txn": [hr_txn], "exposure": [exposure], "max_daily": [busiest or None]}).astype({"max_daily": "Int64"})
+            yield pd.DataFrame({"account_from": [key[0]], "struct_txn": [struct_txn], "hr_txn": [hr_txn], "exposure": [exposure], "max_daily": pd.array([busiest or None], dtype="Int64")})
 
     def close(self) -> None:
         pass

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pandas as pd
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -81,3 +84,26 @@ def test_a_busy_sender_reaches_its_state_as_few_rows(spark):
     assert 2 <= len(sums) <= 12
     assert (sum(r["txn"] for r in sums), sum(r["struct_txn"] for r in sums), sum(r["hr_txn"] for r in sums)) == (30_000, 30_000, 10)
     assert float(sum(r["exposure"] for r in sums)) == 120_005.0 and {r["day"] for r in sums} == {"2026-01-01", "2026-01-02"}
+
+
+def test_days_of_a_year_are_stored_together():
+    """Ninety made-up days of one sender, in two loads: each updates the state once, and counts carry over."""
+    class Value:
+        held = None
+        exists = lambda self: self.held is not None
+        get = lambda self: self.held
+        def update(self, value): self.held = value
+
+    class Days(dict):
+        updates = 0
+        containsKey, getValue = dict.__contains__, dict.__getitem__
+        def updateValue(self, key, value): self[key], self.updates = value, self.updates + 1
+
+    state = signal_state.SignalInputs()
+    state.totals, state.days = Value(), Days()
+    days = [str(day) for day in pd.date_range("2026-01-01", periods=90).date]
+    load = pd.DataFrame({"day": [*days, "2026-02-03", None], "txn": 2, "struct_txn": 1, "hr_txn": 0, "exposure": Decimal("0.50")})
+    for n in (1, 2):
+        (out,) = state.handleInputRows(("sender",), iter([load]), None)
+        assert out.iloc[0].tolist() == ["sender", 92 * n, 0, Decimal(46 * n), 4 * n]
+        assert state.days.updates == n
