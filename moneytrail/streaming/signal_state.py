@@ -14,9 +14,8 @@ import sys
 from collections.abc import Iterator
 from decimal import Decimal
 
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
@@ -43,19 +42,17 @@ class SignalInputs(StatefulProcessor):
         self.totals = handle.getValueState("totals", "struct_txn long, hr_txn long, exposure string, max_daily long")
         self.days = handle.getMapState("days", "year string", "txns string")
 
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
         before = self.totals.get() if self.totals.exists() else None
         struct_txn, hr_txn, exposure, busiest = before or (0, 0, "0", 0)
         exposure, new_days = Decimal(exposure), {}
-        # A sender has few rows, for which plain loops are faster than pandas.
         for part in rows:
-            struct_txn += sum(part["struct_txn"].tolist())
-            hr_txn += sum(part["hr_txn"].tolist())
-            exposure += sum(part["exposure"].tolist(), Decimal(0))
-            for day, n in zip(part["day"].tolist(), part["txn"].tolist()):
-                if isinstance(day, str):
-                    year = new_days.setdefault(day[:-6], {})
-                    year[day[-5:]] = year.get(day[-5:], 0) + n
+            struct_txn += part["struct_txn"]
+            hr_txn += part["hr_txn"]
+            exposure += part["exposure"]
+            if part["day"] is not None:
+                year = new_days.setdefault(part["day"][:-6], {})
+                year[part["day"][-5:]] = year.get(part["day"][-5:], 0) + part["txn"]
         for year, days in new_days.items():
             known = json.loads(self.days.getValue((year,))[0]) if self.days.containsKey((year,)) else {}
             for day, n in days.items():
@@ -65,7 +62,7 @@ class SignalInputs(StatefulProcessor):
         after = struct_txn, hr_txn, str(exposure), busiest
         if before is None or after != tuple(before):
             self.totals.update(after)
-            yield pd.DataFrame({"account_from": [key[0]], "struct_txn": [struct_txn], "hr_txn": [hr_txn], "exposure": [exposure], "max_daily": pd.array([busiest or None], dtype="Int64")})
+            yield Row(account_from=key[0], struct_txn=struct_txn, hr_txn=hr_txn, exposure=exposure, max_daily=busiest or None)
 
     def close(self) -> None:
         pass
@@ -91,4 +88,4 @@ def signal_inputs(stream: DataFrame, t: Thresholds = DEFAULT) -> DataFrame:
 
     The stream's session must keep its state in RocksDB, as that of ``monitors.rocksdb_session`` does.
     """
-    return partial_sums(stream, t).groupBy("account_from").transformWithStateInPandas(SignalInputs(), INPUTS, "update", "none")
+    return partial_sums(stream, t).groupBy("account_from").transformWithState(SignalInputs(), INPUTS, "update", "none")

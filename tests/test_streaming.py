@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
 from decimal import Decimal
 
-import pandas as pd
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from conftest import sf_dir
@@ -101,9 +102,9 @@ def test_days_of_a_year_are_stored_together():
 
     state = signal_state.SignalInputs()
     state.totals, state.days = Value(), Days()
-    days = [str(day) for day in pd.date_range("2026-01-01", periods=90).date]
-    load = pd.DataFrame({"day": [*days, "2026-02-03", None], "txn": 2, "struct_txn": 1, "hr_txn": 0, "exposure": Decimal("0.50")})
+    days = [str(date(2026, 1, 1) + timedelta(n)) for n in range(90)]
+    load = [Row(day=day, txn=2, struct_txn=1, hr_txn=0, exposure=Decimal("0.50")) for day in [*days, "2026-02-03", None]]
     for n in (1, 2):
-        (out,) = state.handleInputRows(("sender",), iter([load]), None)
-        assert out.iloc[0].tolist() == ["sender", 92 * n, 0, Decimal(46 * n), 4 * n]
+        (out,) = state.handleInputRows(("sender",), iter(load), None)
+        assert tuple(out) == ("sender", 92 * n, 0, Decimal(46 * n), 4 * n)
         assert state.days.updates == n
