@@ -43,6 +43,8 @@ PIVOT_ROUNDS = 2
 #: Least number of bits, and bits per shingle, of the sketch that candidates are compared by before their full sets.
 SKETCH_BITS, BITS_PER_SHINGLE = 256, 2
 BATCH_BYTES = 1 << 19
+#: Band keys that are packed at a time: enough for rows of many keys however many buckets there are, and the most, some 20 MB.
+KEYS_PER_BUCKET, MOST_KEYS = 512, 1 << 21
 _HASH_BITS = 50
 _KEY = np.dtype([("doc", "<u2"), ("low", "<u4"), ("high", "<u2")])
 
@@ -105,42 +107,67 @@ _SKETCHED = "bucket int, part long, later int, packed binary, ref long, doc_id l
 
 
 def _sketch(n_buckets: int):
-    """Documents to one row each (ref, size, fingerprint of the set) and packed band keys."""
+    """Documents to one row each (ref, size, fingerprint of the set) and packed band keys.
+
+    Keys are held until there are many for each bucket, so that the number of
+    rows grows with the documents and not also with the number of buckets.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_docs, n_keys = [], 0, 0
         for b in (part for batch in batches for part in slices(batch, "text", BATCH_BYTES)):
-            hashes, sizes = shingle_sets(b.column("text"))
-            ids = b.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-            doc = np.repeat(np.arange(len(sizes)), sizes)
-            same = np.zeros(len(sizes), dtype=np.uint64)
-            np.bitwise_xor.at(same, doc, mix(hashes + np.uint64(5)))
-            same = mix(same + sizes.astype(np.uint64))
-            part = int(mix(np.array([np.bitwise_xor.reduce(mix(ids.astype(np.uint64) + np.arange(len(ids), dtype=np.uint64)))]))[0] >> np.uint64(17))
-            lead = np.zeros(len(sizes), dtype=bool)  # of equal sets in a batch, one takes part
-            lead[np.unique(same, return_index=True)[1]] = True
-            lead &= sizes > 0
-            level = lambda n: np.maximum(0, np.ceil(np.log2(np.maximum(n, 1) / SMALL))).astype(np.int64)
-            own, up = level(sizes), level(sizes * 4 // 3)
-            spares = []
-            for later, lv in enumerate((np.where(lead, own, -1), np.where(lead & (up != own), up, -1))):
-                keys, owner, spare = _band_keys(hashes, doc, sizes, lv)
-                spares.append(pa.array(spare, pa.int32()))
-                bucket = ((keys & np.uint64(0xFFFF_FFFF)) % np.uint64(n_buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                packed = np.empty(len(keys), dtype=_KEY)
-                packed["doc"], packed["low"], packed["high"] = owner[order], keys[order] >> np.uint64(32), keys[order] >> np.uint64(16) & np.uint64(0xFFFF)
-                found, cut = np.unique(bucket[order], return_index=True)
-                ends = np.r_[cut[1:], len(keys)]
-                data = [packed[s:e].tobytes() for s, e in zip(cut, ends)]
-                columns = [pa.array(found), pa.array(np.full(len(found), part)), pa.array(np.full(len(found), later, np.int32)), pa.array(data, pa.binary())]
-                yield _batch(columns + [pa.nulls(len(found), t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32())])
-            spread = pa.array((same % np.uint64(n_buckets)).astype(np.int32))
-            row = [pa.array((part << 16) + np.arange(len(ids))), pa.array(ids), pa.array(sizes.astype(np.int32)), pa.array(same.view(np.int64))]
-            yield _batch([spread] + [pa.nulls(len(ids), t) for t in (pa.int64(), pa.int32(), pa.binary())] + row + spares)
+            if held and (n_docs + len(b) > 1 << 16 or n_keys >= min(MOST_KEYS, KEYS_PER_BUCKET * n_buckets)):
+                yield from _packed(held, n_buckets)
+                held, n_docs, n_keys = [], 0, 0
+            rows, keys = _banded(b, n_docs)
+            held.append((rows, keys))
+            n_docs, n_keys = n_docs + len(b), n_keys + sum(len(k) for k, _ in keys)
+        if held:
+            yield from _packed(held, n_buckets)
 
     return run
 
 
+def _banded(b: pa.RecordBatch, first: int) -> tuple[tuple[np.ndarray, ...], list[tuple[np.ndarray, np.ndarray]]]:
+    """Id, size, fingerprint and spare keys of each document, and for both size bands the keys with their documents' numbers from ``first`` on."""
+    hashes, sizes = shingle_sets(b.column("text"))
+    ids = b.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+    doc = np.repeat(np.arange(len(sizes)), sizes)
+    same = np.zeros(len(sizes), dtype=np.uint64)
+    np.bitwise_xor.at(same, doc, mix(hashes + np.uint64(5)))
+    same = mix(same + sizes.astype(np.uint64))
+    lead = np.zeros(len(sizes), dtype=bool)  # of equal sets in a batch, one takes part
+    lead[np.unique(same, return_index=True)[1]] = True
+    lead &= sizes > 0
+    level = lambda n: np.maximum(0, np.ceil(np.log2(np.maximum(n, 1) / SMALL))).astype(np.int64)
+    own, up = level(sizes), level(sizes * 4 // 3)
+    spares, found = [], []
+    for lv in (np.where(lead, own, -1), np.where(lead & (up != own), up, -1)):
+        keys, owner, spare = _band_keys(hashes, doc, sizes, lv)
+        spares.append(spare)
+        found.append((keys, (owner + first).astype(np.uint16)))
+    return (ids, sizes, same, *spares), found
+
+
+def _packed(held: list, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    ids, sizes, same, *spares = (np.concatenate(column) for column in zip(*(rows for rows, _ in held)))
+    part = int(mix(np.array([np.bitwise_xor.reduce(mix(ids.astype(np.uint64) + np.arange(len(ids), dtype=np.uint64)))]))[0] >> np.uint64(17))
+    for later in (0, 1):
+        keys, owner = (np.concatenate(column) for column in zip(*(bands[later] for _, bands in held)))
+        bucket = ((keys & np.uint64(0xFFFF_FFFF)) % np.uint64(n_buckets)).astype(np.int32)
+        order = np.argsort(bucket, kind="stable")
+        packed = np.empty(len(keys), dtype=_KEY)
+        packed["doc"], packed["low"], packed["high"] = owner[order], keys[order] >> np.uint64(32), keys[order] >> np.uint64(16) & np.uint64(0xFFFF)
+        found, cut = np.unique(bucket[order], return_index=True)
+        ends = np.r_[cut[1:], len(keys)]
+        data = [packed[s:e].tobytes() for s, e in zip(cut, ends)]
+        columns = [pa.array(found), pa.array(np.full(len(found), part)), pa.array(np.full(len(found), later, np.int32)), pa.array(data, pa.binary())]
+        yield _batch(columns + [pa.nulls(len(found), t) for t in (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int32())])
+    spread = pa.array((same % np.uint64(n_buckets)).astype(np.int32))
+    row = [pa.array((part << 16) + np.arange(len(ids))), pa.array(ids), pa.array(sizes.astype(np.int32)), pa.array(same.view(np.int64))]
+    yield _batch([spread] + [pa.nulls(len(ids), t) for t in (pa.int64(), pa.int32(), pa.binary())] + row + [pa.array(spare, pa.int32()) for spare in spares])
+
+
 def _batch(columns: list[pa.Array]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _SKETCHED.split(", ")])
 
