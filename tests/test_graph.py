@@ -179,6 +179,24 @@ def test_edges_longer_than_a_way_round_carry_no_shortest_path():
         assert bc.dependencies(g, np.arange(4)).tolist() == pytest.approx([0, 2.5, 0, 0])
 
 
+def test_a_search_stops_where_a_busy_account_lies_on_the_way(monkeypatch):
+    random = np.random.default_rng(5)
+    out, back = np.arange(1, 300), np.zeros(299, dtype=np.int64)
+    src, dst = np.r_[out, back, random.integers(1, 300, 900)], np.r_[back, out, random.integers(1, 310, 900)]
+    graph = bc.Csr(312, src, dst, np.r_[random.integers(1, 9, 598), random.integers(5, 40, 900)])
+    hubs, looked_at, runs = bc.Hubs(graph, most=5), [], bc._runs
+    monkeypatch.setattr(bc, "_runs", lambda starts, at: looked_at.append(len(at)) or runs(starts, at))
+    for source in range(graph.n):
+        looked_at.clear()
+        plain = bc._lengths(graph, np.array([source]))
+        everywhere = sum(looked_at)
+        looked_at.clear()
+        assert (hubs.lengths(graph, source) == plain).all()
+        assert sum(looked_at) <= max(1, everywhere // 4)
+    sources = np.arange(graph.n)
+    assert np.allclose(bc.dependencies(graph, sources, hubs), bc.dependencies(graph, sources))
+
+
 def test_a_growing_hub_is_not_compared_with_all_its_neighbours_again(monkeypatch):
     """A hub with 3,000 leaves takes them in one by one."""
     n, calls = 3000, []
