@@ -169,6 +169,16 @@ def test_sequential_communities_match_one_merge_at_a_time(small_graph):
     assert got == want
 
 
+def test_a_slice_is_only_chosen_if_not_all_pairs_fit(example, monkeypatch):
+    chosen, best_slice = [], cm._best_slice
+    monkeypatch.setattr(cm, "_best_slice", lambda *args: chosen.append(args) or best_slice(*args))
+    want = ref.greedy_communities({(r["a"], r["b"]) for r in cm.undirected_pairs(example.edges).collect()})
+    for slice_pairs, needed in ((100, False), (5, True)):
+        communities, _ = cm.greedy_modularity(example, slice_pairs=slice_pairs)
+        assert {r["account"]: r["community_id"] for r in communities.collect()} == want
+        assert bool(chosen) == needed
+
+
 def test_edges_longer_than_a_way_round_carry_no_shortest_path():
     """0 -> 2 is longer than 0 -> 1 -> 2 and goes; 0 -> 3 is just as long as 0 -> 1 -> 3 and stays."""
     edges = [(0, 1, 5), (1, 2, 5), (0, 2, 11), (1, 3, 7), (0, 3, 12), (3, 1, 1)]
