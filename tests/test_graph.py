@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from decimal import Decimal
 
 import numpy as np
@@ -13,7 +14,7 @@ import graph_reference as ref
 from conftest import sf_dir
 from moneytrail.operators.graph import betweenness as bc
 from moneytrail.operators.graph import communities as cm
-from moneytrail.operators.graph import roles
+from moneytrail.operators.graph import metrics, roles
 from moneytrail.operators.graph.edges import FlowGraph, degree_metrics, graph_accounts
 from moneytrail.operators.graph.merging import merged_communities
 from moneytrail.operators.graph.metrics import graph_metrics
@@ -90,6 +91,16 @@ def test_a_hub_takes_in_its_leaves(spark):
     assert got["hub0"] != got["hub1"] and all(got[b] == got[a] for a, b in edges[:-1])
 
 
+def test_ranks_betweenness_and_communities_are_found_side_by_side(example, monkeypatch):
+    """Each waits until all three have begun, which never happens if one follows the other."""
+    all_begun = threading.Barrier(3, timeout=20)
+    for name in ("pagerank", "betweenness", "merged_communities"):
+        metric = getattr(metrics, name)
+        monkeypatch.setattr(metrics, name, lambda *given, metric=metric: (all_begun.wait(), metric(*given))[1])
+    scores = example.edges.sparkSession.createDataFrame([], "account string, score int, level string")
+    assert metrics.graph_metrics(example, scores).count() == example.n
+
+
 @pytest.mark.parametrize(
     "i,o,pr,b,role",
     [(5, 2, 0.061, 0.9, "CONSOLIDATOR"), (4, 2, 0.061, 0.0, "STANDARD"), (2, 5, 0.041, 0.9, "DISTRIBUTOR"),
