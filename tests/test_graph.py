@@ -14,13 +14,15 @@ import graph_reference as ref
 from conftest import sf_dir
 from moneytrail.operators.graph import betweenness as bc
 from moneytrail.operators.graph import communities as cm
-from moneytrail.operators.graph import metrics, roles
-from moneytrail.operators.graph.edges import FlowGraph, degree_metrics, graph_accounts
+from moneytrail.operators.graph import edges, metrics, roles
+from moneytrail.operators.graph.edges import FlowGraph, degree_metrics, graph_accounts, read_graph
 from moneytrail.operators.graph.merging import merged_communities
 from moneytrail.operators.graph.metrics import graph_metrics
 from moneytrail.operators.graph.moving import moved_communities
 from moneytrail.operators.graph.pagerank import pagerank
+from moneytrail.plans.monitoring_jobs import run_monitoring
 from moneytrail.schema import GRAPH_METRICS, LEDGER, RISK_SCORES
+from moneytrail.sources.ledger import Ledger
 from moneytrail.sources.tables import read_table
 
 # One transfer per edge, plus two self-transfers (A and a self-only account Z).
@@ -252,3 +254,15 @@ def test_moving_raises_the_modularity_of_merged_communities(spark, small_graph):
     moved = moved_communities(small_graph, merged, 2)
     before, after = (cm.modularity(small_graph, c).first()["modularity"] for c in (merged, moved))
     assert after > before and moved.count() == small_graph.n
+
+
+def test_monitoring_analyses_the_graph_that_it_stored(spark, tmp_path, monkeypatch):
+    """The transfers are turned into edges once, when the graph is built."""
+    built, flow_edges = [], edges.flow_edges
+    monkeypatch.setattr(edges, "flow_edges", lambda txns: built.append(txns) or flow_edges(txns))
+    table = lambda name: read_table(spark, sf_dir("sf0.001"), name)
+    ledger = Ledger(table("transfers"), str(tmp_path / "ledger"))
+    given = [table(name) for name in ("score_snapshot", "metric_snapshot", "lookup_requests")]
+    stages = {r["stage"]: r["row_count"] for r in run_monitoring(table("transfer_feed"), ledger, *given, str(tmp_path / "out")).collect()}
+    assert len(built) == 1
+    assert stages["analyze_graph"] >= graph_accounts(read_graph(spark, str(tmp_path / "out" / "graph"))[0]).count() > 0
